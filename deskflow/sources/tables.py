@@ -19,7 +19,7 @@ from deskflow.sources.schema import SCHEMAS, struct_of
 # Default business time of all jobs.
 AS_OF = "2026-06-15 00:00:00"
 
-Source = str | Mapping[str, DataFrame]
+Source = str | Mapping[str, DataFrame] | list | tuple
 
 
 class Tables:
@@ -35,13 +35,20 @@ class Tables:
         return source if isinstance(source, Tables) else cls(spark, source)
 
     def path(self, name: str) -> str:
-        if not isinstance(self.source, str):
-            raise TypeError("in-memory tables have no path")
-        return f"{self.source.rstrip('/')}/{name}.parquet"
+        """Parquet location of a table; with several folders the first one holding it wins."""
+        if isinstance(self.source, str):
+            return f"{self.source.rstrip('/')}/{name}.parquet"
+        if isinstance(self.source, (list, tuple)):
+            for folder in self.source:
+                candidate = f"{folder.rstrip('/')}/{name}.parquet"
+                if path_exists(self.spark, candidate):
+                    return candidate
+            raise FileNotFoundError(f"{name} in none of {self.source}")
+        raise TypeError("in-memory tables have no path")
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
-            if isinstance(self.source, str):
+            if isinstance(self.source, (str, list, tuple)):
                 df = self.spark.read.schema(struct_of(name)).parquet(self.path(name))
             else:
                 df = self.source[name]
@@ -71,3 +78,11 @@ def now_col(as_of) -> "F.Column":
 def today_col(as_of) -> "F.Column":
     """Business day as a date literal."""
     return F.lit(as_of_value(as_of).date())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when the path exists, on any file system Hadoop can reach."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
