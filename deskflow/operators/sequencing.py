@@ -40,6 +40,9 @@ def sequence_number(df: DataFrame, order: list[str | Column], group: list[str] |
     by_part = Window.partitionBy(*group).orderBy(_PART) if group else Window.orderBy(_PART)
     before = by_part.rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0))).drop("__n")
-    out = numbered.join(offsets, [_PART, *group])
+    offsets = offsets.select(*[F.col(c).alias(f"__o_{c}") for c in [_PART, *group]], "__offset")
+    # Null-safe on the group columns: rows with a null group key are numbered as their own group.
+    cond = [numbered[c].eqNullSafe(offsets[f"__o_{c}"]) for c in [_PART, *group]]
+    out = numbered.join(offsets, cond)
     return out.withColumn(name, (F.col("__local") + F.col("__offset")).cast("bigint")).drop(
-        _PART, "__local", "__offset")
+        _PART, "__local", "__offset", *[f"__o_{c}" for c in [_PART, *group]])
