@@ -28,6 +28,7 @@ MODULES = (
     "deskflow.jobs.nightly",
     "deskflow.operators.intervals",
     "deskflow.streaming.feeds",
+    "deskflow.jobs.enrollment",
 )
 
 
