@@ -71,13 +71,16 @@ def admit_booking_requests(spark: SparkSession, source: Source, as_of=AS_OF, out
            .when((F.col("space_status") != "Available") | F.col("__busy").isNotNull(), "not available"))
     later = F.when(~(_open_at("start_at") & _open_at("end_at")), "closed").when(
         F.col("attendees") > F.col("capacity"), "over capacity")
+    # One row per request, read by three branches below: materialise it once instead of
+    # re-running the joins (and the overlap join against all live bookings) per branch.
     r = r.select("request_id", "space_id", "start_at", "end_at", "requested_at", "hourly_rate",
-                 pre.alias("pre"), later.alias("later"))
+                 pre.alias("pre"), later.alias("later")).checkpoint(eager=True)
     candidates = r.where(F.col("pre").isNull() & F.col("later").isNull())
 
     clustered = interval_clusters(
         candidates.select("request_id", "space_id", "requested_at", F.col("start_at").alias("start"),
-                          F.col("end_at").alias("end")), "space_id", "start", "end", "request_id")
+                          F.col("end_at").alias("end")), "space_id", "start", "end", "request_id",
+        known_rows=candidates.count())
     singles = clustered.where(F.col("cluster_size") == 1).select("request_id", F.lit(True).alias("accepted"))
     contested = (clustered.where(F.col("cluster_size") > 1)
                  .select("space_id", "cluster_id", "request_id", "requested_at", "start", "end")
