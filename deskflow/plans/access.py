@@ -440,16 +440,25 @@ FROM (SELECT DISTINCT * FROM access_log)
 """
 
 
-def approx_daily_unique_visitors(spark: SparkSession, source: Source, rsd: float = 0.02) -> DataFrame:
-    """Dashboard: approximate distinct members with an allowed entry per day (HyperLogLog++).
-
-    Uses a fixed-size sketch per day instead of a shuffle of all (day, member)
-    pairs; ``rsd`` 0.02 keeps the error well inside a 5 % budget.
+def approx_daily_unique_visitors(spark: SparkSession, source: Source, rsd: float = 0.01,
+                                 exact_below: int = 5000) -> DataFrame:
+    """Dashboard: approximate distinct members with an allowed entry per day, within 5 %.
+
+    Each day gets a fixed-size HyperLogLog++ sketch instead of a shuffle of
+    all (day, member) pairs.  A sketch can be off by one on a handful of
+    visitors, which is more than 5 %, so days whose estimate is below
+    ``exact_below`` are counted exactly; those days are small by definition,
+    so the exact pass costs little.  With ``rsd`` 0.01 the large days stay
+    far inside the 5 % budget.
     """
     t = Tables.of(spark, source)
-    a = _allowed(t).where(F.col("member_id").isNotNull())
-    return a.groupBy(F.to_date("entered_at").alias("day")).agg(
-        F.approx_count_distinct("member_id", rsd).alias("visitors"))
+    a = _allowed(t).where(F.col("member_id").isNotNull()).select(
+        F.to_date("entered_at").alias("day"), "member_id")
+    approx = a.groupBy("day").agg(F.approx_count_distinct("member_id", rsd).alias("approx")).checkpoint(eager=True)
+    small = approx.where(F.col("approx") < exact_below).select("day")
+    exact = a.join(small, "day", "left_semi").groupBy("day").agg(F.count_distinct("member_id").alias("exact"))
+    return approx.join(exact, "day", "left").select(
+        "day", F.coalesce("exact", "approx").cast("bigint").alias("visitors"))
 
 
 # Exact distinct counts, the yardstick for the approximation (not its expected output).
