@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.window import Window
 
 from deskflow.functions.measures import memberships_with_end
+from deskflow.operators.sequencing import next_in_order
 from deskflow.jobs.access_jobs import attendance_by_day
 from deskflow.session import fresh_folder
 from deskflow.sources.schema import struct_of
@@ -262,12 +263,13 @@ def pair_visits(scans: DataFrame) -> DataFrame:
 
     The next scan is an 'out' (closed_by 'out') or another 'in' (a re-entry,
     closed_by 'reentry'); with no next scan the visit is still open.  An
-    'out' following an 'out' closes nothing and is ignored.
+    'out' following an 'out' closes nothing and is ignored.  The next scan
+    comes from a range-partitioned ``next_in_order``, so the shared lobby
+    guest code (a tenth of all scans) is spread over many tasks.
     """
-    order = Window.partitionBy("presented_code").orderBy("scanned_at", "scan_id")
-    nxt = scans.select("scan_id", "presented_code", "direction", "scanned_at",
-                       F.lead("direction").over(order).alias("next_direction"),
-                       F.lead("scanned_at").over(order).alias("next_at"))
+    nxt = next_in_order(scans.select("scan_id", "presented_code", "direction", "scanned_at"),
+                        "presented_code", ["scanned_at", "scan_id"], ["direction", "scanned_at"])
+    nxt = nxt.withColumnRenamed("next_scanned_at", "next_at")
     entries = nxt.where(F.col("direction") == "in")
     closed_by = F.when(F.col("next_direction") == "out", "out").when(F.col("next_direction") == "in", "reentry")
     return entries.select(F.col("scan_id").alias("entry_scan_id"), "presented_code",

@@ -62,3 +62,18 @@ def test_overlaps_and_clusters_on_touching_and_empty_intervals(spark):
     assert clusters[1] == clusters[2] == clusters[3] == (1, 3)
     assert clusters[7] == clusters[8] == (7, 2)
     assert 4 not in clusters and clusters[5] == (5, 1) and clusters[6] == (6, 1)
+
+
+def test_next_in_order_matches_lead_with_a_hot_key(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from deskflow.operators.sequencing import next_in_order
+
+    rows = [("hot", i % 50, i, f"v{i}") for i in range(600)] + [("cold", i, 1000 + i, None) for i in range(5)]
+    df = spark.createDataFrame(rows, "k string, t int, id bigint, v string")
+    got = {r.id: (r.next_v, r.next_t) for r in next_in_order(df, "k", ["t", "id"], ["v", "t"], partitions=16).collect()}
+    w = Window.partitionBy("k").orderBy("t", "id")
+    want = {r.id: (r.nv, r.nt) for r in df.select("id", F.lead("v").over(w).alias("nv"),
+                                                   F.lead("t").over(w).alias("nt")).collect()}
+    assert got == want
