@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def in_blocks(df: DataFrame, group: list[str], member: str, size: int = 2048) -> DataFrame:
-    """Rows of groups of two or more, once for each pair of blocks (``block``, ``other``) they are in.
+    """Rows of groups of two or more, once for each pair of blocks (``block``, ``other``) that holds their ``own``.
 
     A group of n members is cut into n / ``size`` blocks by a hash of
     ``member``; each pair of blocks is then a unit of work of about twice
@@ -21,6 +21,6 @@ def in_blocks(df: DataFrame, group: list[str], member: str, size: int = 2048) ->
     dealt = (df.join(counts, group).withColumn("_own", own)
              .withColumn("_with", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
              .withColumns({"block": F.least("_own", "_with"), "other": F.greatest("_own", "_with")})
-             .drop("_own", "_with", "_blocks"))
+             .withColumnRenamed("_own", "own").drop("_with", "_blocks"))
     keys = [*group, "block", "other"]
     return dealt.repartition(*keys).sortWithinPartitions(*keys)

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskflow.llm import mixing, packing, secrets, simhash, token_files
+from deskflow.llm import minhash, mixing, packing, secrets, simhash, token_files, vectors, warc
 from deskflow.llm.storage import shared_folder
 
 
@@ -58,3 +58,18 @@ def token_index(spark: SparkSession, folder: str) -> DataFrame:
     files = token_files.write_token_files(_read(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"),
                                           shared_folder(spark, "tokens"), end_id=1)
     return token_files.read_token_files(files)
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.95 or more."""
+    return vectors.vector_groups(_read(spark, folder, "embeddings"), least=0.95)
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited form of it, with their likeness."""
+    return minhash.neighbour_likeness(_read(spark, folder, "documents"))
+
+
+def page_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as its archive on shared storage has it."""
+    return warc.archived_pages(_read(spark, folder, "pages"), shared_folder(spark, "archive"))

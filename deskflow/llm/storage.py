@@ -47,6 +47,13 @@ def replaced_file(path: str):
     store, name = open_store(path)
     store.create_dir(name.rsplit("/", 1)[0], recursive=True)
     draft = f"{name}.{uuid.uuid4().hex[:8]}.draft"
-    with store.open_output_stream(draft) as out:
+    with store.open_output_stream(draft, compression=None) as out:
         yield out
     store.move(draft, name)
+
+
+def keep_table(df: DataFrame) -> DataFrame:
+    """Like ``keep``, as a compressed Parquet table; for wide rows."""
+    path = shared_folder(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -76,7 +76,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
         for batch in batches:
             for path, base in zip(batch["path"].to_pylist(), batch["before"].to_pylist()):
                 store, name = open_store(path)
-                with store.open_input_stream(name) as file:
+                with store.open_input_stream(name, compression=None) as file:
                     shard = TokenShard(file.read())
                 ids, ends = shard.tokens(), shard.doc_ends
                 starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
