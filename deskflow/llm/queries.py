@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskflow.llm import minhash, mixing, packing, secrets, simhash, token_files, vectors, warc
+from deskflow.llm import minhash, mixing, packing, quality, secrets, simhash, token_files, vectors, warc
 from deskflow.llm.storage import shared_folder
 
 
@@ -73,3 +73,11 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Every page as its archive on shared storage has it."""
     return warc.archived_pages(_read(spark, folder, "pages"), shared_folder(spark, "archive"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learnt from four fifths of the labelled ones."""
+    docs, labels = _read(spark, folder, "documents"), _read(spark, folder, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    found = quality.quality_scores(docs.select("doc_id", "text"), labels.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
