@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskflow.llm import minhash, mixing, packing, quality, secrets, simhash, token_files, vectors, warc
+from deskflow.llm import minhash, mixing, packing, quality, secrets, simhash, suffix_tree, token_files, vectors, warc
 from deskflow.llm.storage import shared_folder
 
 
@@ -81,3 +81,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     found = quality.quality_scores(docs.select("doc_id", "text"), labels.where(~held_out))
     return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probabilities of every document, learnt from six sevenths of them."""
+    docs = _read(spark, folder, "documents")
+    return suffix_tree.score_texts(docs, F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
