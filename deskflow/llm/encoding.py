@@ -63,7 +63,7 @@ class WordwiseEncoder:
             first[at] = text
         code[offsets[:-1]] = len(words.dictionary) + np.arange(len(texts))
         spaced = pc.binary_join_element_wise("", words.dictionary, " ")
-        distinct = pc.if_else(pc.starts_with(words.dictionary, "\n"), words.dictionary, spaced).to_pylist() + first
+        distinct = pc.if_else(pc.starts_with(words.dictionary, "\n"), words.dictionary, spaced).to_numpy(zero_copy_only=False).tolist() + first
         flat, lengths = self._ids(distinct)
         starts = spread(lengths)[:-1]
         if end_id is not None:  # one more part per text, at its end
@@ -75,18 +75,19 @@ class WordwiseEncoder:
         return take_ranges(flat, starts[code], sizes), spread(sizes)[offsets]
 
     def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        new = [t for t in texts if t not in self._known]
+        ids = list(map(self._known.get, texts))
+        new = [t for t, i in zip(texts, ids) if i is None]
         if len(self._known) + len(new) > KNOWN_WORDS:
             self._known, new = {}, texts
         for at in range(0, len(new), 50_000):
             part = new[at: at + 50_000]
             found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
             self._known.update(zip(part, [array("I", e.ids).tobytes() for e in found]))
-        ids = [self._known[t] for t in texts]
+        ids = [self._known[t] if i is None else i for t, i in zip(texts, ids)]
         for text in new:
             if len(text) > 100:  # whole texts and other long strings hardly return
                 self._known.pop(text, None)
-        return np.frombuffer(b"".join(ids), dtype=np.uint32), np.array([len(i) // 4 for i in ids], dtype=np.int64)
+        return np.frombuffer(b"".join(ids), dtype=np.uint32), np.fromiter(map(len, ids), np.int64, len(ids)) // 4
 
 
 @lru_cache(maxsize=2)

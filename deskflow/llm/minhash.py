@@ -121,7 +121,7 @@ def neighbour_likeness(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     def run(batches):
         """Rows of all but the last document; a row at the end holds the first and the last text."""
         last, first, part = None, None, None
-        for batch in bounded(batches, "text"):
+        for batch in bounded(batches, "text", 8 << 20):
             ids, texts, part = batch["id"], batch["text"], batch["part"][0].as_py()
             first = texts[0].as_py() if first is None else first
             if last:

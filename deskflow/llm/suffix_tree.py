@@ -14,8 +14,8 @@ length and the tree has a fixed size at any corpus size.
 
 Beside it stands a plain word model with add-one smoothing, for comparison.  It
 needs the count of every word of the corpus at every text.  To bring them there
-without moving a row per word, texts are stored in chunks as numbers of the
-chunk's own word list; only these lists are joined with the counts.
+without moving every word of every text, texts are stored in chunks as numbers
+of the chunk's own word list; only these lists are counted together.
 """
 
 from __future__ import annotations
@@ -24,12 +24,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from deskflow.llm.batches import bounded, spread
-from deskflow.llm.storage import shared_folder
+from deskflow.llm.storage import keep_table, shared_folder
 from deskflow.llm.words import Words
 
 DEPTH = 5
@@ -37,6 +39,7 @@ SYMBOL_BITS = 6
 SYMBOLS = 1 << SYMBOL_BITS
 END = 10
 LANE = 1024
+SLICE_BYTES = 4 << 20
 
 
 def joined_texts(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -107,7 +110,7 @@ def fit_tree(grams: DataFrame, least_share: float = 1e-5, divergence: float = 0.
     # Most bytes have a symbol of their own; the rarest share the last one.
     order = np.argsort(-seen, kind="stable")
     own = [int(b) for b in order if b != END][: SYMBOLS - 2]
-    symbol = np.full(256, SYMBOLS - 1, np.int64)
+    symbol = np.full(256, SYMBOLS - 1, np.int32)
     symbol[END] = 0
     symbol[own] = np.arange(1, len(own) + 1)
     shared = symbol == SYMBOLS - 1
@@ -119,10 +122,10 @@ def fit_tree(grams: DataFrame, least_share: float = 1e-5, divergence: float = 0.
             old = batch["gram"].to_numpy()
             new = np.zeros(len(old), np.int64)
             for k in range(DEPTH + 1):
-                new |= symbol[(old >> (8 * k)) & 255] << (SYMBOL_BITS * k)
+                new |= symbol.astype(np.int64)[(old >> (8 * k)) & 255] << (SYMBOL_BITS * k)
             yield pa.record_batch([pa.array(new), batch["n"]], names=["gram", "n"])
 
-    coded = grams.mapInArrow(recode, "gram long, n long")
+    coded = keep_table(grams.mapInArrow(recode, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")))
     levels = []
     for depth in range(DEPTH + 1):  # contexts of each length with their next symbols; at most 1 / least_share of them
         short = coded.groupBy(F.col("gram").bitwiseAND((1 << SYMBOL_BITS * (depth + 1)) - 1).alias("gram")).agg(F.sum("n").alias("n"))
@@ -187,41 +190,81 @@ def _automaton(levels: list[dict], symbol: np.ndarray, extra: np.ndarray, diverg
     return SuffixTree(symbol, extra, following, log10, sum(map(len, kept)))
 
 
+def _packed(values: np.ndarray, kind: str) -> bytes:
+    return zstandard.compress(values.astype(kind).tobytes(), 1)
+
+
+def _unpacked(data: bytes, kind: str) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), kind)
+
+
 def _chunks(docs: DataFrame, folder: str) -> DataFrame:
     """Texts in chunks, as a table with three kinds of rows.
 
-    ``word``: a chunk's words (number, word, times in training texts).
-    ``text``: its texts, as numbers of words.  ``gram``: byte runs of training texts.
+    ``words``: a chunk's word list (``data``) and how often each occurs in
+    training texts (``counts``).  ``text``: a text as numbers of words.
+    ``gram``: byte runs of the training texts and their counts.
     """
-    names = ["kind", "chunk", "number", "word", "n", "doc_id", "held_out", "codes"]
-    schema = pa.schema(list(zip(names, (pa.string(), pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.binary()))))
+    schema = pa.schema([("kind", pa.string()), ("chunk", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()),
+                        ("data", pa.binary()), ("counts", pa.binary())])
 
-    def rows(kind, chunk, **columns):
-        size = len(next(iter(columns.values())))
-        columns |= {"kind": pa.array([kind]).take(pa.array(np.zeros(size, np.int32))), "chunk": pa.array(np.full(size, chunk, np.int64))}
-        return pa.record_batch([columns.get(f.name, pa.nulls(size, f.type)) for f in schema], schema=schema)
+    def row(kind, chunk, data, counts):
+        return pa.RecordBatch.from_pylist([{"kind": kind, "chunk": chunk, "data": data, "counts": counts}], schema=schema)
 
     def run(batches):
         chunk = TaskContext.get().partitionId() << 32
         for batch in bounded(batches, "text"):
             words = Words(batch["text"], lower=True)
             held = batch["held_out"].to_numpy(zero_copy_only=False)
+            seen = np.bincount(words.code, minlength=len(words.distinct))
+            order = np.argsort(-seen, kind="stable")  # common words get small numbers, which pack well
+            number = np.empty(len(order), np.int64)
+            number[order] = np.arange(len(order))
             learnt = np.repeat(~held, np.diff(words.offsets))
-            counts = np.bincount(words.code[learnt], minlength=len(words.distinct))
-            yield rows("word", chunk, number=pa.array(np.arange(len(counts))), word=words.distinct, n=pa.array(counts))
-            yield rows("text", chunk, number=pa.array(np.arange(batch.num_rows)), doc_id=batch["doc_id"], held_out=batch["held_out"],
-                       codes=pa.array([words.code[a:b].astype("<u4").tobytes() for a, b in zip(words.offsets[:-1], words.offsets[1:])], pa.binary()))
-            if not held.all():
-                train = batch["text"].filter(pa.array(~held)).to_pylist()
-                grams, n = count_grams(*joined_texts([b" ".join((t or "").encode().lower().split()) for t in train]))
-                yield rows("gram", chunk, number=pa.array(grams), n=pa.array(n))
+            counts = np.bincount(number[words.code[learnt]], minlength=len(order))
+            listed = words.distinct.take(pa.array(order)).to_numpy(zero_copy_only=False).tolist()
+            yield row("words", chunk, zstandard.compress(" ".join(listed).encode(), 1), _packed(counts, "<i8"))
+            codes = number[words.code]
+            texts = [_packed(codes[a:b], "<u4") for a, b in zip(words.offsets[:-1].tolist(), words.offsets[1:].tolist())]
+            n = batch.num_rows
+            yield pa.record_batch([pa.array(["text"] * n), pa.array(np.full(n, chunk)), batch["doc_id"], batch["held_out"],
+                                   pa.array(texts, pa.binary()), pa.nulls(n, pa.binary())], schema=schema)
+            del words, learnt, codes, listed, texts
+            train = batch.filter(pa.array(~held)).select(["text"])
+            for part in bounded([train], "text", SLICE_BYTES):
+                grams, n = count_grams(*joined_texts([b" ".join((t or "").encode().lower().split()) for t in part["text"].to_pylist()]))
+                yield row("gram", chunk, _packed(grams, "<i8"), _packed(n, "<i8"))
             chunk += 1
 
-    table = docs.mapInArrow(run, "kind string, chunk long, number long, word string, n long, doc_id long, held_out boolean, codes binary")
+    table = docs.mapInArrow(run, "kind string, chunk long, doc_id long, held_out boolean, data binary, counts binary")
     table.write.partitionBy("kind").parquet(folder)
     return docs.sparkSession.read.schema(table.schema).parquet(folder)
 
 
+def _grams(table: DataFrame) -> DataFrame:
+    def run(batches):
+        for batch in batches:
+            for data, counts in zip(batch["data"].to_pylist(), batch["counts"].to_pylist()):
+                yield pa.record_batch([pa.array(_unpacked(data, "<i8")), pa.array(_unpacked(counts, "<i8"))], names=["gram", "n"])
+
+    rows = table.where("kind = 'gram'").select("data", "counts").mapInArrow(run, "gram long, n long")
+    return rows.groupBy("gram").agg(F.sum("n").alias("n"))
+
+
+def _word_counts(table: DataFrame) -> DataFrame:
+    """(chunk, number, times, first): each listed word's count in all training texts; ``first`` in one chunk only."""
+    def run(batches):
+        for batch in batches:
+            for chunk, data, counts in zip(*(batch[c].to_pylist() for c in ("chunk", "data", "counts"))):
+                words, n = zstandard.decompress(data).split(), _unpacked(counts, "<i8")
+                yield pa.record_batch([pa.array(np.full(len(n), chunk)), pa.array(np.arange(len(n), dtype=np.int32)),
+                                       pa.array(words, pa.binary()), pa.array(n)], names=["chunk", "number", "word", "n"])
+
+    rows = table.where("kind = 'words'").select("chunk", "data", "counts").mapInArrow(run, "chunk long, number int, word binary, n long")
+    same = Window.partitionBy("word")  # a word has one row per chunk at most, however common it is
+    return rows.select("chunk", "number", F.sum("n").over(same).alias("times"), (F.min("chunk").over(same) == F.col("chunk")).alias("first"))
+
+
 def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score) of every row.
 
@@ -234,46 +277,47 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"),
                        F.coalesce(held_out, F.lit(False)).alias("held_out"))
     table = _chunks(rows, shared_folder(docs.sparkSession, "texts"))
-    tree = fit_tree(table.where("kind = 'gram'").groupBy(F.col("number").alias("gram")).agg(F.sum("n").alias("n")))
+    tree = fit_tree(keep_table(_grams(table)))
 
-    words = table.where("kind = 'word'").select("chunk", "number", "word", "n")
-    counts = words.groupBy("word").agg(F.sum("n").alias("times"))
-    learnt = counts.where("times > 0").agg(F.coalesce(F.sum("times"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
+    counts = keep_table(_word_counts(table))
+    learnt = counts.where("first and times > 0").agg(F.coalesce(F.sum("times"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
     ends = table.where("kind = 'text' and not held_out").count()
     tokens, distinct = learnt["n"] + ends, learnt["v"] + (ends > 0)
     share = np.log10(tokens + distinct + 1)
 
-    known = words.join(counts, "word").select("chunk", F.lit(0).alias("step"), "number", "word", "times", *(
-        F.lit(None).cast(t).alias(n) for n, t in (("doc_id", "long"), ("held_out", "boolean"), ("codes", "binary"))))
-    texts = table.where("kind = 'text'").select("chunk", F.lit(1).alias("step"), "number", F.lit(None).cast("string").alias("word"),
-                                                F.lit(None).cast("long").alias("times"), "doc_id", "held_out", "codes")
-
     def score(batches):
-        chunk, words, held = None, None, []
+        """Of each chunk come the word list, then the words' counts, then the texts."""
+        words, times = [], np.zeros(0, np.int64)
         for batch in batches:
-            edges = np.flatnonzero(np.diff(batch["chunk"].to_numpy() * 2 + batch["step"].to_numpy(), prepend=-1, append=-1))
+            steps = batch["step"].to_numpy()
+            edges = np.flatnonzero(np.diff(batch["chunk"].to_numpy() * 3 + steps, prepend=-1, append=-1))
             for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
                 part = batch.slice(a, b - a)
-                if part["chunk"][0].as_py() != chunk:
-                    chunk, held, words = part["chunk"][0].as_py(), [], None
-                if part["step"][0].as_py() == 0:
-                    held.append(part.select(["word", "times"]))
-                    continue
-                if words is None:
-                    list_ = pa.Table.from_batches(held).combine_chunks() if held else None
-                    words = [w.encode() for w in list_["word"].to_pylist()] if held else []
-                    times = list_["times"].to_numpy() if held else np.zeros(0, np.int64)
-                    logs = np.log10(times + 1)
-                codes = [np.frombuffer(c, "<u4") for c in part["codes"].to_pylist()]
-                size = np.array([len(c) for c in codes])
-                flat, offsets = np.concatenate(codes), spread(size)
-                sums = lambda each: np.diff(np.concatenate([[0], np.cumsum(each)])[offsets])
-                yield pa.record_batch([
-                    part["doc_id"], part["held_out"], pa.array(size + 1), pa.array(sums(times[flat] > 0) + (ends > 0)),
-                    pa.array(np.full(len(size), tokens)),
-                    pa.array(sums(logs[flat]) + np.log10(ends + 1) - share * (size + 1)),
-                    pa.array(tree.score(*joined_texts([b" ".join([words[i] for i in c.tolist()]) for c in codes]))),
-                ], names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-
-    return (known.union(texts).repartition("chunk").sortWithinPartitions("chunk", "step", "number")
+                if steps[a] == 0:
+                    words = zstandard.decompress(part["data"][0].as_py()).split()
+                    times = np.zeros(len(words), np.int64)
+                elif steps[a] == 1:
+                    times[part["number"].to_numpy()] = part["times"].to_numpy()
+                else:
+                    for few in bounded([part], "data", SLICE_BYTES // 4):
+                        yield scored(few, words, times)
+
+    def scored(part, words, times):
+        codes = [_unpacked(c, "<u4") for c in part["data"].to_pylist()]
+        size = np.array([len(c) for c in codes])
+        flat, offsets = np.concatenate(codes), spread(size)
+        sums = lambda each: np.diff(np.concatenate([[0], np.cumsum(each)])[offsets])
+        texts = [b" ".join([words[i] for i in c.tolist()]) for c in codes]
+        return pa.record_batch([
+            part["doc_id"], part["held_out"], pa.array(size + 1), pa.array(sums(times[flat] > 0) + (ends > 0)),
+            pa.array(np.full(len(size), tokens)),
+            pa.array(sums(np.log10(times[flat] + 1)) + np.log10(ends + 1) - share * (size + 1)),
+            pa.array(tree.score(*joined_texts(texts))),
+        ], names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    none = lambda kind, name: F.lit(None).cast(kind).alias(name)
+    step = F.when(F.col("kind") == "words", 0).otherwise(2).alias("step")
+    stored = table.where("kind <> 'gram'").select("chunk", step, none("int", "number"), none("long", "times"), "doc_id", "held_out", "data")
+    counted = counts.select("chunk", F.lit(1).alias("step"), "number", "times", none("long", "doc_id"), none("boolean", "held_out"), none("binary", "data"))
+    return (stored.union(counted).repartition("chunk").sortWithinPartitions("chunk", "step")
             .mapInArrow(score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"))

@@ -31,7 +31,7 @@ class Words:
     def hashes(self, seed: int = 0) -> np.ndarray:
         """A 64-bit hash of each distinct word."""
         digest = xxhash.xxh64_intdigest
-        return np.array([digest(w, seed) for w in self.distinct.to_pylist()], dtype=np.uint64)
+        return np.array([digest(w, seed) for w in self.distinct.to_numpy(zero_copy_only=False).tolist()], dtype=np.uint64)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
