@@ -15,17 +15,6 @@ from deskflow.sources.schema import OPEN_INVOICE
 from deskflow.sources.tables import Tables, as_of_value
 
 
-def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast-hint a side only after proving it holds at most max_rows rows.
-
-    The proof is one tiny job (``limit(max_rows + 1).count()``).  A larger
-    side is returned unhinted, so Spark falls back to a shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def effective_end(end: Column, start: Column, duration_days: Column) -> Column:
     """Stored end date, or start + plan duration when the stored end is missing or not after start."""
     return F.when(end.isNull() | (end <= start), F.date_add(start, duration_days)).otherwise(end)
@@ -70,9 +59,13 @@ def renewals(t: Tables) -> DataFrame:
 
 
 def paid_payments(t: Tables) -> DataFrame:
-    """Payments with status 'Paid', each payment_id once."""
+    """Payments with status 'Paid', each payment_id once.
+
+    Copies of a payment agree on every column, so ``distinct`` drops them and
+    still lets a caller's filters reach the scan.
+    """
     p = t.payments.where(F.col("status") == "Paid").select("payment_id", "invoice_id", "method", "amount", "paid_at")
-    return p.dropDuplicates(["payment_id"])
+    return p.distinct()
 
 
 def paid_per_invoice(t: Tables) -> DataFrame:

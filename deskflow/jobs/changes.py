@@ -2,8 +2,8 @@
 
 The source system reacted to each row update with triggers.  Here the same
 reactions are derived from the difference between a snapshot before and
-after a batch of jobs: one key join per table (a full outer join where rows
-can appear or disappear), so the work is linear in the tables.
+after a batch of jobs: one key join per table, so the work is linear in the
+tables.
 """
 
 from __future__ import annotations
@@ -13,8 +13,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskflow.jobs.billing_jobs import apply_late_fees, invoice_balances
-from deskflow.jobs.nightly import layered_source, nightly_batch_run
 from deskflow.sinks import write_table
 from deskflow.sources.tables import AS_OF, Source, Tables
 
@@ -23,10 +21,10 @@ AUDIT_COLUMNS = "table_name string, row_id bigint, change string, old_value stri
 
 
 def _diff(before: DataFrame, after: DataFrame, key: str, col: str) -> DataFrame:
-    """Rows whose ``col`` differs between snapshots (rows present in only one side included)."""
+    """Rows in both snapshots whose ``col`` differs."""
     b = before.select(key, F.col(col).cast("string").alias("old_value"), F.col("member_id").alias("b_member"))
     a = after.select(key, F.col(col).cast("string").alias("new_value"), F.col("member_id").alias("a_member"))
-    d = b.join(a, key, "full_outer").where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+    d = b.join(a, key).where(~F.col("old_value").eqNullSafe(F.col("new_value")))
     return d.select(F.col(key).alias("row_id"), "old_value", "new_value",
                     F.coalesce("a_member", "b_member").alias("member_id"))
 
@@ -57,18 +55,24 @@ def audit_rows(before: Tables, after: Tables) -> DataFrame:
     return reduce(lambda x, y: x.unionByName(y), parts)
 
 
-def audit_change_log(spark: SparkSession, source: str, as_of=AS_OF, after: Source | None = None,
-                     out: str | None = None) -> DataFrame:
-    """Audit rows between the tables in ``source`` and a later snapshot.
+STATES_NEXT = ("entry_id bigint, membership_id bigint, booking_id bigint, payment_id bigint, access_id bigint, "
+               "member_id bigint, plan_type_id bigint, status string, cancel_reason string, exited_at timestamp_ntz")
 
-    Without ``after`` the later snapshot is produced by running the nightly
-    jobs on ``source`` into a new run folder.
-    """
+
+def later_state(t: Tables) -> dict[str, DataFrame]:
+    """The later snapshot in ``states_next``, as one frame per table."""
+    entries = t.spark.read.schema(STATES_NEXT).parquet(t.path("states_next"))
+    rows = lambda key, *cols: entries.where(F.col(key).isNotNull()).select(key, *cols).distinct()
+    payments = rows("payment_id", "status").join(t.payments.select("payment_id", "invoice_id").distinct(), "payment_id", "left")
+    return {"memberships": rows("membership_id", "member_id", "plan_type_id", "status"),
+            "bookings": rows("booking_id", "member_id", "status", "cancel_reason"), "payments": payments,
+            "access_log": rows("access_id", "member_id", "exited_at"), "invoices": t.invoices}
+
+
+def audit_change_log(spark: SparkSession, source: str, after: Source | None = None, out: str | None = None) -> DataFrame:
+    """Audit rows between the tables in ``source`` and a later snapshot, by default the table ``states_next``."""
     before = Tables(spark, source)
-    if after is None:
-        run = nightly_batch_run(spark, source, as_of).first()["run"]
-        after = layered_source(run, source)
-    rows = audit_rows(before, Tables.of(spark, after))
+    rows = audit_rows(before, Tables.of(spark, later_state(before) if after is None else after))
     if out:
         write_table(rows, out, "audit_log")
     return rows
@@ -77,9 +81,10 @@ def audit_change_log(spark: SparkSession, source: str, as_of=AS_OF, after: Sourc
 def invoice_reactions(before: DataFrame, after: DataFrame, t: Tables) -> DataFrame:
     """What invoice status changes imply for memberships and bookings.
 
-    Paid: the invoice's membership becomes Active and its booking, when
-    Pending, becomes Confirmed.  Overdue: the invoice's membership becomes
-    Suspended.  One row per affected (table, row) with old and new status.
+    Paid: the invoice's membership becomes Active, unless it is Cancelled, and
+    its booking, when Pending, becomes Confirmed.  Overdue: the invoice's
+    membership, when Active, becomes Suspended.  One row per affected (table,
+    row) with old and new status.
     """
     changed = (before.select("invoice_id", F.col("status").alias("old")).join(
         after.select("invoice_id", "membership_id", "booking_id", F.col("status").alias("new")), "invoice_id")
@@ -92,6 +97,7 @@ def invoice_reactions(before: DataFrame, after: DataFrame, t: Tables) -> DataFra
                .groupBy("membership_id").agg(F.max("target").alias("target")))
     ms = (t.memberships.select("membership_id", "member_id", F.col("status").alias("old_status"))
           .join(targets, "membership_id").where(F.col("old_status") != F.col("target"))
+          .where(F.when(F.col("target") == "Active", F.col("old_status") != "Cancelled").otherwise(F.col("old_status") == "Active"))
           .select(F.lit("memberships").alias("table_name"), F.col("membership_id").alias("row_id"), "member_id",
                   "old_status", F.col("target").alias("new_status")))
     paid_bookings = changed.where((F.col("new") == "Paid") & F.col("booking_id").isNotNull()).select("booking_id")
@@ -101,19 +107,17 @@ def invoice_reactions(before: DataFrame, after: DataFrame, t: Tables) -> DataFra
     return ms.unionByName(bk)
 
 
-def membership_state_from_invoices(spark: SparkSession, source: str, as_of=AS_OF,
+def membership_state_from_invoices(spark: SparkSession, source: str, after: DataFrame | None = None,
                                    out: str | None = None) -> DataFrame:
-    """Membership and booking changes caused by the day's invoice status changes.
+    """Membership and booking changes that follow from invoice status changes.
 
-    The later invoice snapshot carries the statuses that ``invoice_balances``
-    derives from the payment feed, with the invoices that ``apply_late_fees``
-    marks as Overdue on the business day.
+    ``after`` is a later snapshot of the invoices, by default the table
+    ``invoices_next``.
     """
     t = Tables(spark, source)
-    recomputed = invoice_balances(spark, t).select("invoice_id", F.col("new_status").alias("recomputed"))
-    overdue = apply_late_fees(spark, t, as_of).select("invoice_id", F.col("new_status").alias("late"))
-    after = (t.invoices.drop("status").join(recomputed, "invoice_id").join(overdue, "invoice_id", "left")
-             .withColumn("status", F.coalesce("late", "recomputed")))
+    if after is None:
+        columns = "invoice_id bigint, membership_id bigint, booking_id bigint, status string"
+        after = spark.read.schema(columns).parquet(t.path("invoices_next"))
     rows = invoice_reactions(t.invoices, after, t)
     if out:
         write_table(rows, out, "state_changes")

@@ -1,98 +1,94 @@
-"""Bulk enrollment of a company's employees from an uploaded delimited list.
+"""Bulk enrollment of companies' employees from uploaded delimited lists.
 
-An upload is one text: one employee per line, fields separated by ';':
-``national_id;first_name;last_name;email;birth_date`` (birth date as
-yyyy-MM-dd).  Every line becomes a new member of the uploading company and
-a new Active membership of the chosen plan starting on the business day.
-An upload is all or nothing: one bad line (wrong field count, empty field,
-unreadable date, national id or e-mail already registered or repeated in
-the upload) rejects the whole upload, reported with its first bad line.
-
-Lines are exploded with their position, checked as columns, and the
-verdict per upload is a grouped aggregate, so a long upload is split across
-tasks only by Spark's own partitioning of the exploded lines.
+An upload is one text, ``national_id,first_name,last_name,email`` per employee,
+employees separated by ';'.  Every employee becomes a new member of the
+uploading company with a new Active membership of the chosen plan from the
+business day on.  An upload is all or nothing: one bad entry rejects it whole,
+and the report names the first one.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from deskflow.functions.columns import fold_text
+from deskflow.operators.sequencing import sequence_number
 from deskflow.sinks import write_table
-from deskflow.sources.tables import AS_OF, Source, Tables, as_of_value, now_col
+from deskflow.sources.tables import AS_OF, Source, Tables, now_col, today_col
+
+FIELDS = ("national_id", "first_name", "last_name", "email")
+UPLOADS = "upload_id bigint, company_id bigint, plan_type_id bigint, employees string, uploaded_at timestamp_ntz"
 
-FIELDS = ("national_id", "first_name", "last_name", "email", "birth_date")
 
+def parse_uploads(uploads: DataFrame) -> DataFrame:
+    """One row per employee listed: the upload, the place in it from 1, the trimmed fields and a problem or null."""
+    entries = uploads.select("upload_id", "company_id", "plan_type_id", F.posexplode(F.split("employees", ";")).alias("pos", "entry"))
+    parts = F.split("entry", ",")
+    rows = entries.where(F.trim("entry") != "").select(
+        "upload_id", "company_id", "plan_type_id", (F.col("pos") + 1).alias("line_no"), F.size(parts).alias("n"),
+        *[F.trim(F.get(parts, i)).alias(name) for i, name in enumerate(FIELDS)])
+    empty = F.greatest(*[F.coalesce(F.length(c), F.lit(0)) == 0 for c in FIELDS])
+    return rows.withColumn("problem", F.when(F.col("n") != len(FIELDS), "wrong number of fields").when(empty, "empty field")).drop("n")
 
-def parse_upload_lines(uploads: DataFrame) -> DataFrame:
-    """One row per non-blank line: upload_id, line_no (1-based), the fields and a parse problem (or null)."""
-    lines = uploads.select("upload_id", "company_id", "plan_type_id",
-                           F.posexplode(F.split(F.regexp_replace("text", "\r", ""), "\n")).alias("pos", "line"))
-    lines = lines.where(F.trim("line") != "").withColumn("line_no", (F.col("pos") + 1).cast("int"))
-    parts = F.split("line", ";")
-    out = lines.withColumn("n_fields", F.size(parts))
-    for i, name in enumerate(FIELDS):
-        out = out.withColumn(name, F.trim(F.get(parts, i)))
-    out = out.withColumn("birth", F.try_to_date("birth_date", "yyyy-MM-dd"))
-    problem = (F.when(F.col("n_fields") != len(FIELDS), "wrong number of fields")
-               .when(F.greatest(*[F.coalesce(F.length(c), F.lit(0)) == 0 for c in FIELDS]), "empty field")
-               .when(F.col("birth").isNull(), "unreadable birth date"))
-    return out.withColumn("problem", problem)
 
+def bulk_employee_enrollment(spark: SparkSession, source: Source, as_of=AS_OF, out: str | None = None,
+                             uploads: DataFrame | None = None) -> DataFrame:
+    """Verdict per upload: accepted or the reason, the first bad entry, and the members it adds.
 
-def enroll_employees(spark: SparkSession, uploads: DataFrame, source: Source, as_of=AS_OF,
-                     out: str | None = None) -> DataFrame:
-    """Verdict per upload (upload_id, company_id, lines, accepted, reason, first_bad_line, new_members)."""
+    People are compared by national id and by e-mail, ignoring case and
+    accents.  Someone who is a member already, or is listed twice, is a bad
+    entry; so is someone listed in an earlier upload that has no fault of its own.
+    """
     t = Tables.of(spark, source)
-    today = as_of_value(as_of).date()
-    lines = parse_upload_lines(uploads)
-    known_ids = t.members.select(fold_text("national_id").alias("nid")).distinct().withColumn("__nid_taken", F.lit(1))
-    known_mail = t.members.select(fold_text("email").alias("mail")).distinct().withColumn("__mail_taken", F.lit(1))
-    lines = (lines.withColumn("nid", fold_text("national_id")).withColumn("mail", fold_text("email"))
-             .join(known_ids, "nid", "left").join(known_mail, "mail", "left"))
-    per_upload_nid = Window.partitionBy("upload_id", "nid")
-    per_upload_mail = Window.partitionBy("upload_id", "mail")
-    lines = (lines.withColumn("__nid_n", F.count(F.lit(1)).over(per_upload_nid))
-             .withColumn("__mail_n", F.count(F.lit(1)).over(per_upload_mail)))
-    problem = (F.when(F.col("problem").isNotNull(), F.col("problem"))
-               .when(F.col("__nid_taken").isNotNull(), "national id already registered")
-               .when(F.col("__mail_taken").isNotNull(), "email already registered")
-               .when(F.col("__nid_n") > 1, "national id repeated in upload")
-               .when(F.col("__mail_n") > 1, "email repeated in upload"))
-    lines = lines.withColumn("problem", problem).checkpoint(eager=True)
-    companies = t.companies.select("company_id", F.lit(True).alias("__company"))
-    plans = t.plan_types.select("plan_type_id", "duration_days", F.lit(True).alias("__plan"))
-    verdict = (lines.groupBy("upload_id", "company_id", "plan_type_id")
-               .agg(F.count(F.lit(1)).alias("lines"),
-                    F.min(F.when(F.col("problem").isNotNull(), F.struct("line_no", "problem"))).alias("bad"))
-               .join(companies, "company_id", "left").join(plans, "plan_type_id", "left"))
-    reason = (F.when(F.col("__company").isNull(), "unknown company").when(F.col("__plan").isNull(), "unknown plan")
-              .when(F.col("bad").isNotNull(), F.col("bad.problem")))
-    report = verdict.select("upload_id", "company_id", F.col("lines").cast("bigint"), reason.isNull().alias("accepted"),
-                            reason.alias("reason"), F.col("bad.line_no").alias("first_bad_line"),
-                            F.when(reason.isNull(), F.col("lines")).otherwise(0).cast("bigint").alias("new_members"))
+    if uploads is None:
+        uploads = spark.read.schema(UPLOADS).parquet(t.path("employee_uploads"))
+    uploads = uploads.dropDuplicates(["upload_id"]).checkpoint(eager=True)
+    people = parse_uploads(uploads).withColumns({"nid": fold_text("national_id"), "mail": fold_text("email")})
+    for key, column, what in (("nid", "national_id", "national id"), ("mail", "email", "email")):
+        members = t.members.select(fold_text(column).alias(key)).distinct().withColumn("member", F.lit(True))
+        twice = people.groupBy("upload_id", key).agg(F.count(F.lit(1)).alias("times")).where("times > 1")
+        people = (people.join(members, key, "left").join(twice, ["upload_id", key], "left")
+                  .withColumn("problem", F.coalesce("problem", F.when(F.col("member"), f"{what} already registered"),
+                                                    F.when(F.col("times") > 1, f"{what} repeated in upload")))
+                  .drop("member", "times"))
+    companies = t.companies.select("company_id", F.lit(True).alias("company"))
+    plans = t.plan_types.select("plan_type_id", "duration_days")
+    people = (people.join(companies, "company_id", "left").join(plans, "plan_type_id", "left")
+              .withColumn("refused", F.when(F.col("company").isNull(), "unknown company")
+                          .when(F.col("duration_days").isNull(), "unknown plan")).drop("company").checkpoint(eager=True))
+    faulty = people.where("problem is not null or refused is not null").select("upload_id").distinct()
+    sound = people.join(faulty, "upload_id", "left_anti")
+    for key in ("nid", "mail"):
+        first = sound.groupBy(key).agg(F.min("upload_id").alias("first_upload"))
+        people = people.join(first, key, "left").withColumn("problem", F.coalesce("problem", F.when(
+            F.col("first_upload") < F.col("upload_id"), "listed in an earlier upload"))).drop("first_upload")
+    people = people.checkpoint(eager=True)
+    verdict = people.groupBy("upload_id").agg(
+        F.count(F.lit(1)).alias("listed"), F.first("refused").alias("refused"),
+        F.min(F.when(F.col("problem").isNotNull(), F.struct("line_no", "problem"))).alias("bad"))
+    reason = F.when(F.col("listed").isNull(), "empty list").otherwise(F.coalesce("refused", "bad.problem"))
+    report = uploads.select("upload_id", "company_id").join(verdict, "upload_id", "left").select(
+        "upload_id", "company_id", F.coalesce("listed", F.lit(0)).alias("lines"), reason.isNull().alias("accepted"),
+        reason.alias("reason"), F.col("bad.line_no").alias("first_bad_line"),
+        F.when(reason.isNull(), F.col("listed")).otherwise(0).alias("new_members"))
     if out:
-        ok = lines.join(report.where("accepted").select("upload_id"), "upload_id", "left_semi").join(
-            plans.select("plan_type_id", "duration_days"), "plan_type_id")
-        top_member = t.members.select(F.coalesce(F.max("member_id"), F.lit(0))).scalar()
-        top_ms = t.memberships.select(F.coalesce(F.max("membership_id"), F.lit(0))).scalar()
-        # upload_id and line_no identify a line; 1,000,000 lines per upload are reserved in the id space.
-        local = F.col("upload_id") * 1_000_000 + F.col("line_no")
-        new_members = ok.select(
-            (top_member + local).cast("bigint").alias("member_id"), "national_id", "first_name", "last_name",
-            F.col("birth").alias("birth_date"), F.lit(None).cast("string").alias("phone"), "email", "company_id",
-            F.lit(today).alias("registered_on"), F.lit(None).cast("timestamp_ntz").alias("last_access_at"),
-            F.lit("Active").alias("status"),
+        accepted = people.join(report.where("accepted").select("upload_id"), "upload_id", "left_semi")
+        new = sequence_number(accepted, ["upload_id", "line_no"], name="number").checkpoint(eager=True)
+        last = lambda table, key: table.select(F.coalesce(F.max(key), F.lit(0))).scalar()
+        member_id = (last(t.members, "member_id") + F.col("number")).alias("member_id")
+        members = new.select(
+            member_id, "national_id", "first_name", "last_name", F.lit(None).cast("date").alias("birth_date"),
+            F.lit(None).cast("string").alias("phone"), "email", "company_id", today_col(as_of).alias("registered_on"),
+            F.lit(None).cast("timestamp_ntz").alias("last_access_at"), F.lit("Active").alias("status"),
             F.array().cast(t.members.schema["badges"].dataType).alias("badges"))
-        new_ms = ok.select(
-            (top_ms + local).cast("bigint").alias("membership_id"), (top_member + local).cast("bigint").alias("member_id"),
-            "plan_type_id", F.lit(today).alias("start_date"),
-            F.date_add(F.lit(today), F.col("duration_days")).alias("end_date"), F.lit("Active").alias("status"),
-            now_col(as_of).alias("created_at"))
-        write_table(t.members.unionByName(new_members), out, "members")
-        write_table(t.memberships.unionByName(new_ms), out, "memberships")
+        memberships = new.select(
+            (last(t.memberships, "membership_id") + F.col("number")).alias("membership_id"), member_id, "plan_type_id",
+            today_col(as_of).alias("start_date"), F.date_add(today_col(as_of), F.col("duration_days")).alias("end_date"),
+            F.lit("Active").alias("status"), now_col(as_of).alias("created_at"))
+        write_table(t.members.unionByName(members), out, "members")
+        write_table(t.memberships.unionByName(memberships), out, "memberships")
     return report
+
+
+EXTRA_QUERIES = ("bulk_employee_enrollment",)

@@ -31,8 +31,9 @@ STEPS: list[tuple[str, Callable]] = [
     ("block_delinquent_services", lambda spark, src, as_of, out: block_delinquent_services(spark, src, as_of, out=out)),
     ("release_unconfirmed_bookings",
      lambda spark, src, as_of, out: release_unconfirmed_bookings(spark, src, as_of, out=out)),
-    ("mark_no_shows_with_penalty", lambda spark, src, as_of, out: mark_no_shows_with_penalty(spark, src, as_of, out=out)),
+    # Before new no-shows are marked, so that none is purged in the night it is charged.
     ("purge_old_no_shows", lambda spark, src, as_of, out: purge_old_no_shows(spark, src, as_of, out=out)),
+    ("mark_no_shows_with_penalty", lambda spark, src, as_of, out: mark_no_shows_with_penalty(spark, src, as_of, out=out)),
     ("purge_old_access_log", lambda spark, src, as_of, out: purge_old_access_log(spark, src, as_of, out=out)),
     ("sync_last_access", lambda spark, src, as_of, out: sync_last_access(spark, src, out=out)),
     ("renewal_reminders", lambda spark, src, as_of, out: renewal_reminders(spark, src, as_of, out=out)),
@@ -60,7 +61,8 @@ def nightly_batch_run(spark: SparkSession, source: str, as_of=AS_OF, run: str |
             report.append((k, name, "skipped", done["changed"]))
             continue
         src = layered_source(run, source, upto=k - 1)
-        changed = job(spark, src, as_of, folder).count()
+        rows = job(spark, src, as_of, folder)
+        changed = (rows.where("changed") if "changed" in rows.columns else rows).count()
         spark.createDataFrame([(name, changed)], "step string, changed bigint").write.mode("overwrite").parquet(marker)
         report.append((k, name, "ran", changed))
     return spark.createDataFrame(report, "step int, name string, status string, changed bigint").withColumn(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from deskflow.functions.columns import fold_text
 from deskflow.sinks import write_table
 from deskflow.sources.schema import REDELIVERED, ROW_ID, SCHEMAS, STATUS_COLUMN, STATUS_VALUES, struct_of
-from deskflow.sources.tables import Source, Tables
+from deskflow.sources.tables import AS_OF, Source, Tables, now_col
 
 # Declared unique keys: (table, column, compare as text under the source's collation).
 UNIQUE_KEYS = [
@@ -69,6 +69,9 @@ DELETE_RULES = [
     ("invoices", "payments", "invoice_id", "refuse"),
 ]
 
+# Lists that belong to their row and go with it.
+OWNED_LISTS = [("members", "badges"), ("spaces", "opening_hours"), ("invoices", "lines")]
+
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
@@ -224,43 +227,51 @@ FROM c LEFT JOIN q USING (table_name)
 """
 
 
-def delete_planner(spark: SparkSession, source: Source, targets: DataFrame | None = None) -> DataFrame:
+def requested_deletes(t: Tables) -> DataFrame:
+    """(table_name, row_id) of every row that ``delete_requests`` names, once."""
+    tables = ("companies", "members", "memberships", "spaces", "bookings", "invoices", "payments")
+    requests = t.spark.read.schema(", ".join(f"{ROW_ID[n]} bigint" for n in tables)).parquet(t.path("delete_requests"))
+    named = F.array(*[F.struct(F.lit(n).alias("table_name"), F.col(ROW_ID[n]).alias("row_id")) for n in tables])
+    return requests.select(F.explode(named).alias("r")).select("r.*").where(F.col("row_id").isNotNull()).distinct()
+
+
+def delete_planner(spark: SparkSession, source: Source, targets: DataFrame | None = None, as_of=AS_OF) -> DataFrame:
     """Plan deletions under the source's delete rules: refuse, set null or cascade.
 
-    ``targets`` holds (table_name, row_id) rows naming members, companies,
-    spaces, memberships, bookings or invoices to delete.  By default the
-    candidates come from the data: Inactive members and spaces and Cancelled
-    memberships.  One row per target: the verdict ('delete' or 'refuse'),
-    the references that block it, and how many dependent rows would be set
-    to null or removed with it.
+    ``targets`` holds (table_name, row_id) rows to delete, by default those of
+    ``delete_requests``.  One row per target: the verdict ('delete', 'refuse'
+    or 'unknown'), what blocks it, and how many dependent rows would be set to
+    null or go with it.  Payments are never deleted, nor is a membership whose
+    member has a booking ahead.
     """
     t = Tables.of(spark, source)
-    if targets is None:
-        targets = _union([
-            t.members.where(F.col("status") == "Inactive").select(F.lit("members").alias("table_name"),
-                                                                   F.col("member_id").alias("row_id")),
-            t.spaces.where(F.col("status") == "Inactive").select(F.lit("spaces").alias("table_name"),
-                                                                  F.col("space_id").alias("row_id")),
-            t.memberships.where(F.col("status") == "Cancelled").select(F.lit("memberships").alias("table_name"),
-                                                                        F.col("membership_id").alias("row_id")),
-        ])
+    targets = requested_deletes(t) if targets is None else targets.distinct()
     deps = []
+
+    def depend(rows: DataFrame, table: str, ref: str, rule: str):
+        deps.append(rows.select(F.lit(table).alias("table_name"), "row_id", F.lit(ref).alias("ref"), F.lit(rule).alias("rule"), "n"))
+
     for target, dep_table, dep_col, rule in DELETE_RULES:
-        df = t.table(dep_table)
-        if dep_table in REDELIVERED:
-            df = df.dropDuplicates([ROW_ID[dep_table]])
-        counted = df.where(F.col(dep_col).isNotNull()).groupBy(F.col(dep_col).alias("row_id")).agg(
-            F.count(F.lit(1)).alias("n"))
-        deps.append(counted.select(F.lit(target).alias("table_name"), "row_id",
-                                   F.lit(f"{dep_table}.{dep_col}").alias("ref"), F.lit(rule).alias("rule"), "n"))
-    hits = targets.join(_union(deps), ["table_name", "row_id"], "left")
-    plan = hits.groupBy("table_name", "row_id").agg(
-        F.array_sort(F.collect_set(F.when(F.col("rule") == "refuse", F.col("ref")))).alias("blocked_by"),
-        F.coalesce(F.sum(F.when(F.col("rule") == "set null", F.col("n"))), F.lit(0)).cast("bigint").alias("set_null"),
-        F.coalesce(F.sum(F.when(F.col("rule") == "cascade", F.col("n"))), F.lit(0)).cast("bigint").alias("cascade"))
-    return plan.select("table_name", "row_id",
-                       F.when(F.size("blocked_by") > 0, "refuse").otherwise("delete").alias("verdict"),
-                       "blocked_by", "set_null", "cascade")
+        rows = t.table(dep_table).where(F.col(dep_col).isNotNull()).select(F.col(dep_col).alias("row_id"), ROW_ID[dep_table])
+        rows = rows.distinct() if dep_table in REDELIVERED else rows
+        depend(rows.groupBy("row_id").agg(F.count(F.lit(1)).alias("n")), target, f"{dep_table}.{dep_col}", rule)
+    for table, column in OWNED_LISTS:
+        depend(t.table(table).where(F.size(column) > 0).select(F.col(ROW_ID[table]).alias("row_id"), F.size(column).cast("long").alias("n")),
+               table, f"{table}.{column}", "cascade")
+    ahead = t.bookings.where(F.col("status").isin("Pending", "Confirmed") & (F.col("start_at") > now_col(as_of))).select("member_id")
+    depend(t.memberships.join(ahead, "member_id", "left_semi").select(F.col("membership_id").alias("row_id"), F.lit(1).cast("long").alias("n")),
+           "memberships", "upcoming bookings", "refuse")
+    depend(t.payments.select(F.col("payment_id").alias("row_id"), F.lit(1).cast("long").alias("n")).distinct(),
+           "payments", "payments are kept", "refuse")
+    known = _union([t.table(n).select(F.lit(n).alias("table_name"), F.col(ROW_ID[n]).alias("row_id"))
+                    for n in ("companies", "members", "memberships", "spaces", "bookings", "invoices", "payments")])
+    known = targets.join(known, ["table_name", "row_id"], "left_semi").withColumn("known", F.lit(True))
+    hits = targets.join(known, ["table_name", "row_id"], "left").join(_union(deps), ["table_name", "row_id"], "left")
+    total = lambda rule: F.coalesce(F.sum(F.when(F.col("rule") == rule, F.col("n"))), F.lit(0)).cast("bigint").alias(rule.replace(" ", "_"))
+    plan = hits.groupBy("table_name", "row_id", "known").agg(
+        F.array_sort(F.collect_set(F.when(F.col("rule") == "refuse", F.col("ref")))).alias("blocked_by"), total("set null"), total("cascade"))
+    verdict = F.when(F.col("known").isNull(), "unknown").when(F.size("blocked_by") > 0, "refuse").otherwise("delete")
+    return plan.select("table_name", "row_id", verdict.alias("verdict"), "blocked_by", "set_null", "cascade")
 
 
 EXTRA_QUERIES = ("delete_planner",)

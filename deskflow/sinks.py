@@ -24,12 +24,6 @@ def write_table(df: DataFrame, folder: str, name: str) -> str:
     return path
 
 
-def append_rows(df: DataFrame, folder: str, name: str) -> str:
-    path = f"{folder.rstrip('/')}/{name}.parquet"
-    df.write.mode("append").parquet(path)
-    return path
-
-
 def append_new(spark: SparkSession, df: DataFrame, folder: str, name: str, keys: list[str]) -> DataFrame:
     """Append only rows whose keys are not in the sink yet; returns the rows appended.
 

@@ -55,6 +55,17 @@ class Tables:
             self._frames[name] = df
         return self._frames[name]
 
+    def optional(self, name: str, schema: str) -> DataFrame:
+        """A table that an earlier run may have written; without rows where there is none."""
+        folders = [self.source] if isinstance(self.source, str) else self.source
+        if isinstance(folders, Mapping):
+            return folders.get(name, self.spark.createDataFrame([], schema))
+        for folder in folders:
+            path = f"{folder.rstrip('/')}/{name}.parquet"
+            if path_exists(self.spark, path):
+                return self.spark.read.schema(schema).parquet(path)
+        return self.spark.createDataFrame([], schema)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
             return self.table(name)
