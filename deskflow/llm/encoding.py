@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 
 from deskflow.llm.batches import spread, take_ranges
 
-# Words remembered at most; then a worker starts anew. About 200 MB.
+# Words after which a worker remembers no more; common ones come early. About 200 MB.
 KNOWN_WORDS = 1_000_000
 # White space in a row: splitting there could part what the tokenizer keeps together.
 _LOOSE = r"[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}][ \n]"
@@ -77,16 +77,14 @@ class WordwiseEncoder:
     def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = list(map(self._known.get, texts))
         new = [t for t, i in zip(texts, ids) if i is None]
-        if len(self._known) + len(new) > KNOWN_WORDS:
-            self._known, new = {}, texts
+        fresh = {}
         for at in range(0, len(new), 50_000):
             part = new[at: at + 50_000]
             found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self._known.update(zip(part, [array("I", e.ids).tobytes() for e in found]))
-        ids = [self._known[t] if i is None else i for t, i in zip(texts, ids)]
-        for text in new:
-            if len(text) > 100:  # whole texts and other long strings hardly return
-                self._known.pop(text, None)
+            fresh.update(zip(part, [array("I", e.ids).tobytes() for e in found]))
+        ids = [fresh[t] if i is None else i for t, i in zip(texts, ids)]
+        if len(self._known) < KNOWN_WORDS:  # whole texts and other long strings hardly return
+            self._known.update((t, i) for t, i in fresh.items() if len(t) <= 100)
         return np.frombuffer(b"".join(ids), dtype=np.uint32), np.fromiter(map(len, ids), np.int64, len(ids)) // 4
 
 
