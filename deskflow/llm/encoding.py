@@ -3,6 +3,8 @@
 Most of a corpus is the same words again.  Tokenizers that split at white space
 before they merge give a word the same ids wherever it stands, so words are
 encoded once and remembered, and the texts are put together from their ids.
+Punctuation behind a word is a part of its own: tokenizers split there too, and
+``word``, ``word,`` and ``word.`` need only one place in memory.
 """
 
 from __future__ import annotations
@@ -21,14 +23,18 @@ from deskflow.llm.batches import spread, take_ranges
 # Words after which a worker remembers no more; common ones come early. About 200 MB.
 KNOWN_WORDS = 1_000_000
 # White space in a row: splitting there could part what the tokenizer keeps together.
-_LOOSE = r"[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}][ \n]"
+_LOOSE = r"\x01|[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}][ \n]"
+# Punctuation right behind a Latin letter, but for U+0130, whose lower case ends in a combining dot.
+# The mark \x01 put between them stands for "no space here".
+_TAIL = r"([A-Za-z\x{c0}-\x{d6}\x{d8}-\x{f6}\x{f8}-\x{12f}\x{131}-\x{24f}])([!#$%&*,.:;?])"
 
 
 class WordwiseEncoder:
     """Encodes arrays of texts; the ids equal those of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
     Fit for byte-level tokenizers that keep the space at a word's front and for
-    those that drop white space.
+    those that drop white space, if they never merge letters with punctuation
+    behind them.
     """
 
     def __init__(self, path: str):
@@ -50,7 +56,8 @@ class WordwiseEncoder:
             mask = np.zeros(len(texts), dtype=bool)
             mask[loose] = True
             texts = pc.if_else(pa.array(mask), "", texts)
-        parts = pc.split_pattern(pc.replace_substring(texts, "\n", " \n"), " ")
+        texts = pc.replace_substring_regex(pc.replace_substring(texts, "\n", " \n"), _TAIL, "\\1 \x01\\2")
+        parts = pc.split_pattern(texts, " ")
         offsets = np.asarray(parts.offsets, dtype=np.int64)
         offsets = offsets - offsets[0]
         words = parts.flatten().dictionary_encode()
@@ -63,7 +70,9 @@ class WordwiseEncoder:
             first[at] = text
         code[offsets[:-1]] = len(words.dictionary) + np.arange(len(texts))
         spaced = pc.binary_join_element_wise("", words.dictionary, " ")
-        distinct = pc.if_else(pc.starts_with(words.dictionary, "\n"), words.dictionary, spaced).to_numpy(zero_copy_only=False).tolist() + first
+        spaced = pc.if_else(pc.starts_with(words.dictionary, "\n"), words.dictionary, spaced)
+        tail = pc.starts_with(words.dictionary, "\x01")
+        distinct = pc.if_else(tail, pc.utf8_slice_codeunits(words.dictionary, 1), spaced).to_numpy(zero_copy_only=False).tolist() + first
         flat, lengths = self._ids(distinct)
         starts = spread(lengths)[:-1]
         if end_id is not None:  # one more part per text, at its end
