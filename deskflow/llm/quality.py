@@ -30,6 +30,8 @@ ROWS = 1 << 14
 DIMENSIONS = 32
 REACH = 2
 BATCH_BYTES = 4 << 20
+# Words whose vectors are worked on together; about 50 MB.
+SLICE_WORDS = 1 << 17
 
 
 def random_vectors() -> np.ndarray:
@@ -64,14 +66,18 @@ def context_vectors(docs: DataFrame, text_col: str = "text") -> np.ndarray:
             if not len(word):
                 continue
             text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-            own = table[word] + table[shape]
-            near = np.zeros_like(own)
-            for step in range(1, REACH + 1):
-                same = (text[step:] == text[:-step])[:, None]
-                near[step:] += own[:-step] * same
-                near[:-step] += own[step:] * same
-            for d in range(DIMENSIONS):
-                total[:, d] += np.bincount(word, near[:, d], ROWS) + np.bincount(shape, near[:, d], ROWS)
+            for start in range(0, len(word), SLICE_WORDS):
+                low = max(0, start - REACH)  # neighbours beyond the slice count too
+                seen, inside = slice(low, start + SLICE_WORDS + REACH), slice(start, start + SLICE_WORDS)
+                own = table[word[seen]] + table[shape[seen]]
+                near = np.zeros_like(own)
+                for step in range(1, REACH + 1):
+                    same = (text[seen][step:] == text[seen][:-step])[:, None]
+                    near[step:] += own[:-step] * same
+                    near[:-step] += own[step:] * same
+                near = near[start - low: start - low + SLICE_WORDS]
+                for d in range(DIMENSIONS):
+                    total[:, d] += np.bincount(word[inside], near[:, d], ROWS) + np.bincount(shape[inside], near[:, d], ROWS)
         for part, block in enumerate(np.split(total, 16)):
             yield pa.RecordBatch.from_pylist([{"part": part, "sums": block.astype("<f4").tobytes()}])
 
@@ -95,13 +101,17 @@ def pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     word, shape, offsets = _rows(texts)
     counts = np.diff(offsets)
     out = np.zeros((len(counts), 2 * DIMENSIONS), np.float32)
-    if len(word):
-        own = vectors[word] + vectors[shape]
+    some = np.flatnonzero(counts)
+    while len(some):  # whole texts, as many as fit a slice; a longer one alone
+        start = offsets[some[0]]
+        fit = max(1, int(np.searchsorted(offsets[some + 1], start + SLICE_WORDS, side="right")))
+        now, some = some[:fit], some[fit:]
+        inside, firsts, size = slice(start, offsets[now[-1] + 1]), offsets[now] - start, counts[now, None]
+        own = vectors[word[inside]] + vectors[shape[inside]]
+        out[now, :DIMENSIONS] = np.add.reduceat(own, firsts, axis=0) / size
         change = np.abs(np.diff(own, axis=0, prepend=own[:1]))
-        change[offsets[:-1][counts > 0]] = 0
-        some = np.flatnonzero(counts)
-        out[some, :DIMENSIONS] = np.add.reduceat(own, offsets[some], axis=0) / counts[some, None]
-        out[some, DIMENSIONS:] = np.add.reduceat(change, offsets[some], axis=0) / np.maximum(counts[some, None] - 1, 1)
+        change[firsts] = 0
+        out[now, DIMENSIONS:] = np.add.reduceat(change, firsts, axis=0) / np.maximum(size - 1, 1)
     return out
 
 
