@@ -54,10 +54,17 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def _partial_writer(root: str, build):
-    """foreachBatch function writing build(batch) to root/partials/batch_id=<id> (idempotent per batch)."""
+    """foreachBatch function writing build(batch) to root/partials/batch_id=<id> (idempotent per batch).
+
+    The batch is held while its outputs are written, so several outputs read it once.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        for name, df in build(batch).items():
-            df.write.mode("overwrite").parquet(f"{root}/{name}/batch_id={batch_id}")
+        batch.persist()
+        try:
+            for name, df in build(batch).items():
+                df.write.mode("overwrite").parquet(f"{root}/{name}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
     return write
 
 
@@ -221,7 +228,7 @@ def run_scan_decisions(spark: SparkSession, feed: DataFrame, t: Tables, root: st
             .dropDuplicates(["scan_id"]))
 
     def build(b: DataFrame) -> dict[str, DataFrame]:
-        decided = decide_scans(b, t).persist()
+        decided = decide_scans(b, t)
         return {"decisions": decided, "rejections": decided.where(~F.col("allowed"))}
     return _start(rows, root, build, "scan_decisions")
 
