@@ -6,6 +6,11 @@ same way have many first bits in common and come to stand close together, so
 each is compared with the ``window`` next ones only.  Passes with other planes
 find what one pass parts; all pairs that pass the exact cosine test are united.
 
+How many passes it takes depends on the table: the more vectors there are, and
+the more of them point one way, the more bits two vectors must share to stand
+within a window.  The first passes measure that number of bits; from it follows
+how many passes find the wanted share (``recall``) of the linked pairs.
+
 A last step counts links exactly: members of each group found are compared with
 one another in bounded blocks, so that groups larger than any window lose no
 link.  Equal vectors are compared once, as one.
@@ -24,6 +29,7 @@ from deskflow.llm.components import connected_components, forest
 from deskflow.llm.storage import keep_table
 
 PLANES = 48
+ROUND = 16  # passes shuffled at once
 
 
 def _unit(column: pa.Array) -> np.ndarray:
@@ -33,48 +39,96 @@ def _unit(column: pa.Array) -> np.ndarray:
     return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
 
 
-def projection_links(vectors: DataFrame, least: float, passes: int, window: int, seed: int = 42) -> DataFrame:
+def passes_needed(bits: np.ndarray, rows: np.ndarray, least: float, recall: float) -> int:
+    """Passes that find the share ``recall`` of pairs with cosine ``least``.
+
+    ``rows[i]`` vectors surely meet those with which they share ``bits[i]``
+    bits; a negative number stands for vectors whose window was cut short.
+    A crowded vector may be so in every pass, so chances are not averaged
+    between vectors.
+    """
+    whole = bits >= 0
+    if not rows[whole].sum():
+        return ROUND
+    same_side = 1 - np.arccos(min(1.0, least)) / np.pi
+    missed = 1 - same_side ** bits[whole] * rows[whole].sum() / rows.sum()
+    share = rows[whole] / rows[whole].sum()
+    passes = 1
+    while (share * missed ** passes).sum() > 1 - recall:
+        passes += 1
+    return passes
+
+
+def projection_links(vectors: DataFrame, least: float, recall: float, window: int) -> DataFrame:
     """Links (a, b) between ids of vectors with cosine ``least`` or more that meet in a window of any pass."""
+    count = vectors.count()
+    first = keep_table(_pass_links(vectors, count, least, range(ROUND), window))
+    crowd = first.where("bits is not null").groupBy("bits").agg(F.sum("n").alias("n")).collect()
+    passes = passes_needed(np.array([r["bits"] for r in crowd]), np.array([r["n"] for r in crowd]), least, recall)
+    links = first
+    for start in range(ROUND, passes, ROUND):
+        links = links.union(keep_table(_pass_links(vectors, count, least, range(start, min(start + ROUND, passes)), window)))
+    return links.where("bits is null").select("a", "b")
+
+
+def _pass_links(vectors: DataFrame, count: int, least: float, turns: range, window: int, seed: int = 42) -> DataFrame:
+    """Rows (a, b) of links found in some passes, and rows (bits, n): n vectors meet all that share ``bits`` bits with them.
+
+    Vectors of tight groups, whose whole window is linked to them, are left
+    out of the latter: what is near one of them is near others too.
+    """
     parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(1, min(parts, count * len(turns) // (8 * window)))  # few windows are cut by the end of a partition
 
     def hashed(batches):
         for batch in batches:
             for size in np.unique(batch["size"]):
                 rows = batch.filter(pa.compute.equal(batch["size"], int(size)))
                 unit = _unit(rows["vector"])
-                for turn in range(passes):
+                for turn in turns:
                     planes = np.random.default_rng([seed, turn, int(size)]).standard_normal((int(size), PLANES))
                     key = ((unit @ planes > 0) @ (1 << np.arange(PLANES, dtype=np.int64)[::-1]))
                     yield pa.record_batch([pa.array(np.full(len(unit), turn, np.int32)), rows["size"], pa.array(key), rows["id"], rows["vector"]],
                                           names=["turn", "size", "key", "id", "vector"])
 
     def run(batches):
-        tail = None
+        tail, far = None, window + 1
+        crowd = np.zeros(PLANES + 2, np.int64)  # by bits
         for batch in batches:
             if not batch.num_rows:
                 continue
             joined = pa.concat_batches([tail, batch]) if tail else batch
-            tail = joined.slice(max(0, joined.num_rows - window))
-            ids, turn, size = joined["id"].to_numpy(), joined["turn"].to_numpy(), joined["size"].to_numpy()
-            a, b = [], []
+            tail = joined.slice(max(0, joined.num_rows - far))
+            ids, turn, size, key = (joined[c].to_numpy() for c in ("id", "turn", "size", "key"))
+            a, b, behind = [], [], 0
             for length in np.unique(size):
                 at = np.flatnonzero(size == length)
                 unit = _unit(joined["vector"].take(pa.array(at)))
-                for step in range(1, min(window, len(at) - 1) + 1):
+                for step in range(1, min(far, len(at) - 1) + 1):
                     near = np.einsum("ij,ij->i", unit[:-step], unit[step:]) >= least
-                    near &= turn[at[:-step]] == turn[at[step:]]
-                    a.append(ids[at[:-step]][near])
-                    b.append(ids[at[step:]][near])
+                    same = turn[at[:-step]] == turn[at[step:]]
+                    if step == far:  # the first one out of reach: to meet, two vectors must share one bit more than with it
+                        apart = (key[at[:-far]] ^ key[at[far:]])[same & ~near]
+                        crowd += np.bincount(PLANES + 1 - np.frexp(apart.astype(np.float64))[1], minlength=len(crowd))
+                        behind = behind + same.sum()
+                    a.append(ids[at[:-step]][near & same])
+                    b.append(ids[at[step:]][near & same])
+            crowd[0] += max(0, joined.num_rows - far) - behind  # no vector of the pass is out of reach
             if a:
                 a, b = forest(np.concatenate(a), np.concatenate(b))
-                yield pa.record_batch([pa.array(a), pa.array(b)], names=["a", "b"])
+                yield pa.record_batch([pa.array(a), pa.array(b), pa.nulls(len(a), pa.int32()), pa.nulls(len(a), pa.int64())],
+                                      names=["a", "b", "bits", "n"])
+        if tail:
+            bits, n = np.append(np.arange(len(crowd)), -1).astype(np.int32), np.append(crowd, tail.num_rows)
+            yield pa.record_batch([pa.nulls(len(n), pa.int64()), pa.nulls(len(n), pa.int64()), pa.array(bits), pa.array(n)],
+                                  names=["a", "b", "bits", "n"])
 
     keyed = vectors.mapInArrow(hashed, f"turn int, size int, key long, id long, vector {vectors.schema['vector'].dataType.simpleString()}")
     return (keyed.repartitionByRange(parts, "turn", "size", "key").sortWithinPartitions("turn", "size", "key", "id")
-            .mapInArrow(run, "a long, b long"))
+            .mapInArrow(run, "a long, b long, bits int, n long"))
 
 
-def vector_groups(table: DataFrame, least: float = 0.95, passes: int = 16, window: int = 32,
+def vector_groups(table: DataFrame, least: float = 0.95, recall: float = 0.999, window: int = 32,
                   id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """(vec_id, n_links, component_id, kept) of every row, linking vectors with cosine ``least`` or more.
 
@@ -83,6 +137,7 @@ def vector_groups(table: DataFrame, least: float = 0.95, passes: int = 16, windo
     that id.  Null or zero vectors, and those with a null, infinite or NaN
     component, link with nothing, nor do vectors of different lengths with one
     another.  Repeated rows link with each other like other equal vectors.
+    ``recall``, below 1, is the share of pairs just at ``least`` to be found.
     """
     real = "double" if table.schema[vector_col].dataType.elementType.simpleString() == "double" else "float"
     rows = table.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast(f"array<{real}>").alias("vector"))
@@ -95,7 +150,7 @@ def vector_groups(table: DataFrame, least: float = 0.95, passes: int = 16, windo
     classes = keep_table(found.groupBy("vector").agg(F.min("vec_id").alias("smallest"), F.count(F.lit(1)).alias("copies"))
                          .withColumn("id", F.coalesce(F.monotonically_increasing_id(), F.lit(0)))
                          .withColumn("size", F.size("vector")))
-    groups = connected_components(projection_links(classes, least, passes, window)).withColumnRenamed("node", "id")
+    groups = connected_components(projection_links(classes, least, recall, window)).withColumnRenamed("node", "id")
 
     def count(batches):
         """Copies linked to each class by one pair of blocks."""
