@@ -8,7 +8,8 @@ with a sliding window: the Shannon entropy of ``WINDOW`` characters, kept up to
 date from the counts of the one character that leaves and the one that enters.
 Each character class has its own threshold, as random hexadecimal digits vary
 less than random letters and digits.  Strings that match the allow-list are
-left alone.  Offsets count code points; ends are exclusive.
+left alone; words like ``sample`` excuse only the part of a path that they stand
+in, not a key behind it.  Offsets count code points; ends are exclusive.
 """
 
 from __future__ import annotations
@@ -29,15 +30,19 @@ WINDOW = 20
 CLASSES = [
     ("random_hex", r"(?<![A-Za-z0-9+/_-])(?:[0-9a-f]{20,}|[0-9A-F]{20,})(?![A-Za-z0-9+/_-])", 2.9),
     ("random_mixed", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}", 3.7),
+    ("random_letters", r"(?<![\p{L}0-9])[A-Za-z]{20,}+(?![\p{L}0-9])", 3.7),  # long compound words stay below
 ]
-CLASS_HINT = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20}"
-# Identifiers that look random but open nothing: UUIDs, sample values, digits alone, paths of plain words.
+CLASS_HINT = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20}|(?<![\p{L}0-9])[A-Za-z]{20}"
+# Identifiers that look random but open nothing: UUIDs, sample keys, digits alone, paths of plain words, words joined by capitals.
 ALLOWED = [
     r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$",
-    r"(?i)example|sample|placeholder|0123456789|abcdefgh",
+    r"[A-Za-z0-9]EXAMPLE(KEY)?$",
     r"^[0-9+/_-]+$",
     r"^/?([A-Za-z]+[0-9]{0,4}[/_-]+)+[A-Za-z]*[0-9]{0,4}$",
+    r"^[A-Za-z]?[a-z]+([A-Z][a-z]{2,}|Of|To|In|By|On|At|Is|As|Or|If|No|Id)+$",
 ]
+# Parts of a string, between separators, that are sample values.
+ALLOWED_PART = r"(?i)[A-Za-z0-9]*(example|sample|placeholder|0123456789|abcdefgh)[A-Za-z0-9]*[+/_-]*"
 
 SPAN = "struct<start:int,rank:int,kind:string,end:int,value:string>"
 
@@ -101,7 +106,9 @@ def secret_spans(text: Column, allowed: list[str] | None = None) -> tuple[Column
 
     def is_random(s: Column) -> Column:
         least = F.element_at(F.array(*[F.lit(bits) for _, _, bits in CLASSES]), s["rank"] - len(SHAPES) + 1)
-        return ~s["value"].rlike(harmless) & (window_entropy(s["value"]) >= least)
+        rest = F.regexp_replace(s["value"], ALLOWED_PART, "") if allowed is None else s["value"]
+        return (~s["value"].rlike(harmless) & ~rest.rlike(harmless) & (F.length(rest) >= WINDOW)
+                & (window_entropy(rest) >= least))
 
     runs = F.when(text.rlike(CLASS_HINT), F.filter(F.concat(*[
         _matches(text, len(SHAPES) + rank, kind, pattern) for rank, (kind, pattern, _) in enumerate(CLASSES)]), is_random)
