@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def bounded(batches: Iterator[pa.RecordBatch], column: str, limit: int = 16 << 20) -> Iterator[pa.RecordBatch]:
@@ -14,7 +15,7 @@ def bounded(batches: Iterator[pa.RecordBatch], column: str, limit: int = 16 << 2
     for batch in batches:
         if not batch.num_rows:
             continue
-        lengths = np.asarray(pa.compute.binary_length(batch[column]).fill_null(0), dtype=np.int64)
+        lengths = np.asarray(pc.binary_length(batch[column]).fill_null(0), dtype=np.int64)
         start = 0
         while start < len(lengths):
             ends = np.cumsum(lengths[start:]) + size

@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskflow.llm import minhash, mixing, packing, quality, secrets, simhash, suffix_tree, token_files, vectors, warc
+from deskflow.llm import (collocations, exact_copies, minhash, mixing, packing, quality, runs, secrets, simhash,
+                          suffix_tree, token_files, vectors, warc)
 from deskflow.llm.storage import shared_folder
 
 
@@ -87,3 +88,27 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Log probabilities of every document, learnt from six sevenths of them."""
     docs = _read(spark, folder, "documents")
     return suffix_tree.score_texts(docs, F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs, the run with most rounds, and digests of all runs and of the collapsed text."""
+    found = runs.find_runs(docs)
+    # Runs come by start and period, so of equally many rounds the first one stays.
+    more = lambda best, r: best.isNull() | (r["length"] * best["period"] > best["length"] * r["period"])
+    none = F.lit(None).cast("struct<start: long, length: long, period: long>")
+    top = F.aggregate("runs", none, lambda best, r: F.when(more(best, r), r).otherwise(best))
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("top", top).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that are the same text but for the kind and amount of white space."""
+    return exact_copies.copy_groups(_read(spark, folder, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of two to four words per language that hold together most."""
+    return collocations.collocations(_read(spark, folder, "documents"), least=30, top=2000)
