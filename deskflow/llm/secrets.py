@@ -33,16 +33,17 @@ CLASSES = [
     ("random_letters", r"(?<![\p{L}0-9])[A-Za-z]{20,}+(?![\p{L}0-9])", 3.7),  # long compound words stay below
 ]
 CLASS_HINT = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20}|(?<![\p{L}0-9])[A-Za-z]{20}"
+# Groups repeat possessively (++): Java's matcher would else call itself once for each round and overflow on long strings.
 # Identifiers that look random but open nothing: UUIDs, sample keys, digits alone, paths of plain words, words joined by capitals.
 ALLOWED = [
     r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$",
     r"[A-Za-z0-9]EXAMPLE(KEY)?$",
     r"^[0-9+/_-]+$",
-    r"^/?([A-Za-z]+[0-9]{0,4}[/_-]+)+[A-Za-z]*[0-9]{0,4}$",
-    r"^[A-Za-z]?[a-z]+([A-Z][a-z]{2,}|Of|To|In|By|On|At|Is|As|Or|If|No|Id)+$",
+    r"^/?(?:[A-Za-z]++[0-9]{0,4}+[/_-]++)++[A-Za-z]*+[0-9]{0,4}+$",
+    r"^[A-Za-z]?[a-z]++(?:[A-Z][a-z]{2,}+|Of|To|In|By|On|At|Is|As|Or|If|No|Id)++$",
 ]
 # Parts of a string, between separators, that are sample values.
-ALLOWED_PART = r"(?i)[A-Za-z0-9]*(example|sample|placeholder|0123456789|abcdefgh)[A-Za-z0-9]*[+/_-]*"
+ALLOWED_PART = r"(?i)(?<![A-Za-z0-9])[A-Za-z0-9]*(example|sample|placeholder|0123456789|abcdefgh)[A-Za-z0-9]*[+/_-]*"
 
 SPAN = "struct<start:int,rank:int,kind:string,end:int,value:string>"
 
@@ -71,6 +72,11 @@ def _matches(text: Column, rank: int, kind: str, pattern: str, group: int = 0, l
     return F.aggregate(sized, F.struct(F.lit(0).alias("at"), _none().alias("spans")), add, lambda done: done["spans"])
 
 
+def _bound(value: Column, use) -> Column:
+    """``use(value)``, with the value worked out once however often ``use`` reads it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def window_entropy(value: Column, window: int = WINDOW) -> Column:
     """Highest Shannon entropy, in bits per character, of any ``window`` characters in a row.
 
@@ -80,20 +86,23 @@ def window_entropy(value: Column, window: int = WINDOW) -> Column:
     terms = F.array(*[F.lit(c * math.log2(c) if c else 0.0) for c in range(window + 1)])
     term = lambda count: F.element_at(terms, (count + 1).cast("int"))
     count = lambda text, char: F.length(text) - F.length(F.replace(text, char, F.lit("")))
-    first = F.substring(value, 1, window)
-    begin = F.aggregate(F.array_distinct(F.split(first, "")), F.lit(0.0), lambda s, c: s + term(count(first, c)))
 
-    def slide(state: Column, at: Column) -> Column:
-        leaving, entering = F.substr(value, at, F.lit(1)), F.substr(value, at + window, F.lit(1))
-        rest = F.substr(value, at + 1, F.lit(window - 1))
-        gone, come = count(rest, leaving), count(rest, entering)
-        now = state["sum"] - term(gone + 1) + term(gone) + term(come + 1) - term(come)
-        return F.struct(now.alias("sum"), F.least(state["low"], now).alias("low"))
+    def lowest(chars: Column) -> Column:
+        first = F.array_join(F.slice(chars, 1, window), "")
+        begin = F.aggregate(F.array_distinct(F.slice(chars, 1, window)), F.lit(0.0), lambda s, c: s + term(count(first, c)))
+
+        def slide(state: Column, at: Column) -> Column:
+            leaving, entering = F.get(chars, at - 1), F.get(chars, at - 1 + window)
+            rest = F.array_join(F.slice(chars, at + 1, F.lit(window - 1)), "")
+            gone, come = count(rest, leaving), count(rest, entering)
+            now = state["sum"] - term(gone + 1) + term(gone) + term(come + 1) - term(come)
+            return F.struct(now.alias("sum"), F.least(state["low"], now).alias("low"))
+
+        steps = F.when(F.size(chars) > window, F.sequence(F.lit(1), F.size(chars) - window)).otherwise(F.array().cast("array<int>"))
+        return F.aggregate(steps, F.struct(begin.alias("sum"), begin.alias("low")), slide,
+                           lambda state: F.lit(math.log2(window)) - state["low"] / window)
 
-    steps = F.when(F.length(value) > window, F.sequence(F.lit(1), F.length(value) - window)).otherwise(
-        F.array().cast("array<int>"))
-    return F.aggregate(steps, F.struct(begin.alias("sum"), begin.alias("low")), slide,
-                       lambda state: F.lit(math.log2(window)) - state["low"] / window)
+    return _bound(F.split(value, ""), lowest)
 
 
 def secret_spans(text: Column, allowed: list[str] | None = None) -> tuple[Column, Column]:
@@ -107,8 +116,7 @@ def secret_spans(text: Column, allowed: list[str] | None = None) -> tuple[Column
     def is_random(s: Column) -> Column:
         least = F.element_at(F.array(*[F.lit(bits) for _, _, bits in CLASSES]), s["rank"] - len(SHAPES) + 1)
         rest = F.regexp_replace(s["value"], ALLOWED_PART, "") if allowed is None else s["value"]
-        return (~s["value"].rlike(harmless) & ~rest.rlike(harmless) & (F.length(rest) >= WINDOW)
-                & (window_entropy(rest) >= least))
+        return ~s["value"].rlike(harmless) & _bound(rest, lambda r: ~r.rlike(harmless) & (F.length(r) >= WINDOW) & (window_entropy(r) >= least))
 
     runs = F.when(text.rlike(CLASS_HINT), F.filter(F.concat(*[
         _matches(text, len(SHAPES) + rank, kind, pattern) for rank, (kind, pattern, _) in enumerate(CLASSES)]), is_random)
