@@ -78,7 +78,8 @@ def _match(texts: DataFrame, buckets: int, turn: int, room: int, crowd: int) ->
     Rows marked ``again`` keep their text for the next round: those without room
     and the first ones of texts that were dealt to several buckets.
     """
-    crowds = keep(texts.groupBy("digest").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > crowd))
+    # As a written table the list has a size that Spark knows; a short one is broadcast and leaves the texts in place.
+    crowds = keep_table(texts.groupBy("digest").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > crowd))
     shares = F.coalesce(F.ceil(F.col("copies") / crowd), F.lit(1))
     dealt = (texts.join(crowds, "digest", "left")
              .select("row", "digest", "text", (shares > 1).alias("shared"), F.pmod(F.xxhash64("row"), shares).alias("share"))
