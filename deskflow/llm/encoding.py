@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 
 from deskflow.llm.batches import spread, take_ranges
 
-# Words after which a worker remembers no more; common ones come early. About 200 MB.
+# Words after which a worker remembers no more; common ones come early. A million take about 200 MB.
 KNOWN_WORDS = 1_000_000
 # White space in a row: splitting there could part what the tokenizer keeps together.
 _LOOSE = r"\x01|[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}][ \n]"
@@ -37,12 +37,13 @@ class WordwiseEncoder:
     behind them.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, known_words: int = KNOWN_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker per core already
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self._known: dict[str, bytes] = {}
+        self._known_words = known_words
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts one after the other, offsets of the texts); null is an empty text.
@@ -92,15 +93,15 @@ class WordwiseEncoder:
             found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
             fresh.update(zip(part, [array("I", e.ids).tobytes() for e in found]))
         ids = [fresh[t] if i is None else i for t, i in zip(texts, ids)]
-        if len(self._known) < KNOWN_WORDS:  # whole texts and other long strings hardly return
+        if len(self._known) < self._known_words:  # whole texts and other long strings hardly return
             self._known.update((t, i) for t, i in fresh.items() if len(t) <= 100)
         return np.frombuffer(b"".join(ids), dtype=np.uint32), np.fromiter(map(len, ids), np.int64, len(ids)) // 4
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> WordwiseEncoder:
+def encoder(path: str, known_words: int = KNOWN_WORDS) -> WordwiseEncoder:
     """The encoder of a file, kept with its words for the next tasks of the same worker."""
-    return WordwiseEncoder(path)
+    return WordwiseEncoder(path, known_words)
 
 
 def ids_crc32(ids: np.ndarray) -> int:

@@ -26,6 +26,10 @@ from deskflow.llm.storage import keep
 from deskflow.operators.sequencing import sequence_number
 
 
+SLICE_BYTES = 3 << 20  # of texts that a worker encodes at a time
+KNOWN_WORDS = 300_000  # that a worker remembers, about 60 MB
+
+
 def best_pattern(widths: np.ndarray, prices: np.ndarray, room: int) -> tuple[float, np.ndarray]:
     """Unbounded knapsack: the most valuable pieces that fit, as (value, pieces per class)."""
     worth = np.zeros(room + 1)  # of one piece of each width; width 1 of no worth stands for an empty place
@@ -96,8 +100,8 @@ def plan_sequences(widths: list[int], demand: list[int], room: int) -> list[tupl
 def token_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int, id_col: str, text_col: str) -> DataFrame:
     """Cut each document's ids (with ``end_id``) into pieces of ``length`` and a shorter last one."""
     def run(batches):
-        for batch in bounded(batches, "text"):
-            ids, offsets = encoder(tokenizer).encode(batch["text"], end_id)
+        for batch in bounded(batches, "text", SLICE_BYTES):
+            ids, offsets = encoder(tokenizer, KNOWN_WORDS).encode(batch["text"], end_id)
             sizes = np.diff(offsets)
             count = -(-sizes // length)
             doc = np.repeat(np.arange(len(sizes)), count)
