@@ -1,16 +1,14 @@
-"""Structured Streaming over the door, access and payment feeds.
-
-Every stream reads its feed with the declared schema, drops re-delivered
-rows with a checkpointed ``dropDuplicates`` on the feed's id, and hands each
-micro-batch to ``foreachBatch``.  A batch writes its partial result under
-``partials/batch_id=<n>``; when a batch is replayed after a failure it
-overwrites its own partial, so a restart never counts a row twice.  The
-current result is the fold of all partials (a sum, a max, a union), which
-is also what the batch twin computes directly.
-
-``run_*`` functions start a query; the ``*_stream`` functions run it to
-completion with ``availableNow`` against a folder of tables and return the
-final result, so the stream can be checked against its batch twin.
+"""Structured Streaming over the door, access, booking and payment feeds.
+
+Every stream reads its feed with the declared schema and hands each micro-batch to
+``foreachBatch``.  Results live in tables of parts (``deskflow.streaming.parts``):
+a batch drops rows that were delivered before, then brings the days or groups of
+keys that it touches up to date.  Nothing else is read or rewritten, late rows still
+find their day, and a batch that runs twice changes nothing.
+
+``run_*`` functions start a query; the ``*_stream`` functions run it over all that
+has arrived and return the present result.  Called again with the same ``root``
+they go on where they stopped.
 """
 
 from __future__ import annotations
@@ -20,14 +18,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.window import Window
 
 from deskflow.functions.measures import memberships_with_end
 from deskflow.operators.sequencing import next_in_order
-from deskflow.jobs.access_jobs import attendance_by_day
 from deskflow.session import fresh_folder
 from deskflow.sources.schema import struct_of
-from deskflow.sources.tables import AS_OF, Source, Tables, as_of_value, path_exists
+from deskflow.sources.tables import AS_OF, Source, Tables, as_of_value
+from deskflow.streaming.parts import Parts, held, month_part
 
 
 def read_feed(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -53,31 +50,14 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
-def _partial_writer(root: str, build):
-    """foreachBatch function writing build(batch) to root/partials/batch_id=<id> (idempotent per batch).
-
-    The batch is held while its outputs are written, so several outputs read it once.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            for name, df in build(batch).items():
-                df.write.mode("overwrite").parquet(f"{root}/{name}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
-    return write
-
+def _start(stream: DataFrame, root: str, step, name: str) -> StreamingQuery:
+    """Run ``step(batch, number)`` on every micro-batch until all that has arrived is done."""
+    def run(batch: DataFrame, number: int) -> None:
+        with held(batch):
+            step(batch, number)
 
-def _start(stream: DataFrame, root: str, build, name: str) -> StreamingQuery:
     return (stream.writeStream.queryName(name).option("checkpointLocation", f"{root}/_checkpoint")
-            .foreachBatch(_partial_writer(root, build)).trigger(availableNow=True).start())
-
-
-def _partials(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
-    path = f"{root}/{name}"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).drop("batch_id")
+            .foreachBatch(run).trigger(availableNow=True).start())
 
 
 def _run(spark: SparkSession, start, root: str | None, prefix: str) -> str:
@@ -91,24 +71,34 @@ def _run(spark: SparkSession, start, root: str | None, prefix: str) -> str:
 
 # ---- last allowed entry per member -------------------------------------------------------------
 
+def _member_access(spark: SparkSession, root: str) -> Parts:
+    return Parts(spark, f"{root}/members", "member_id bigint, last_entered_at timestamp_ntz, entries bigint")
+
+
 def run_last_access(spark: SparkSession, feed: DataFrame, root: str) -> StreamingQuery:
     rows = (feed.where((F.col("result") == "Allowed") & F.col("member_id").isNotNull())
-            .select("access_id", "member_id", "entered_at").dropDuplicates(["access_id"]))
-    return _start(rows, root, lambda b: {"partials": b.groupBy("member_id").agg(
-        F.max("entered_at").alias("last_entered_at"), F.count(F.lit(1)).alias("entries"))}, "last_access")
-
+            .select("access_id", "member_id", "entered_at"))
+    seen, members = Parts(spark, f"{root}/seen", "access_id bigint, day date"), _member_access(spark, root)
 
-def last_access_result(spark: SparkSession, root: str) -> DataFrame:
-    p = _partials(spark, root, "partials", "member_id bigint, last_entered_at timestamp_ntz, entries bigint")
-    return p.groupBy("member_id").agg(F.max("last_entered_at").alias("last_entered_at"),
-                                      F.sum("entries").cast("bigint").alias("entries"))
+    def step(batch: DataFrame, number: int) -> None:
+        with held(seen.fresh(batch, "access_id", "entered_at", number)) as new:
+            members.upsert(new.groupBy("member_id").agg(F.max("entered_at").alias("last_entered_at"), F.count(F.lit(1)).alias("entries")),
+                           "member_id", {"last_entered_at": F.max("last_entered_at"), "entries": F.sum("entries")}, number)
+            seen.write(new.select("access_id", "day", "part"), number)
+    return _start(rows, root, step, "last_access")
 
 
 def last_access_stream(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
     """Latest allowed entry and entry count per member, kept up to date from the access feed."""
-    root = _run(spark, lambda r: run_last_access(spark, read_feed(spark, source, "access_log"), r), root,
-                "last-access")
-    return last_access_result(spark, root)
+    root = _run(spark, lambda r: run_last_access(spark, read_feed(spark, source, "access_log"), r), root, "last-access")
+    return _member_access(spark, root).read(latest=True).drop("part")
+
+
+def members_with_last_access(spark: SparkSession, source: Source, root: str) -> DataFrame:
+    """The members table with ``last_access_at`` as the stream in ``root`` knows it."""
+    members = Tables.of(spark, source).members
+    known = _member_access(spark, root).read(latest=True).select("member_id", F.col("last_entered_at").alias("_last"))
+    return members.join(known, "member_id", "left").withColumn("last_access_at", F.col("_last")).select(*members.columns)
 
 
 LAST_ACCESS_STREAM_SQL = """
@@ -119,26 +109,31 @@ FROM access_log WHERE result = 'Allowed' AND member_id IS NOT NULL GROUP BY memb
 
 # ---- running balance per invoice ---------------------------------------------------------------
 
-def run_invoice_balance(spark: SparkSession, feed: DataFrame, root: str) -> StreamingQuery:
-    rows = feed.select("payment_id", "invoice_id", "amount", "status").dropDuplicates(["payment_id"])
-    return _start(rows, root, lambda b: {"partials": b.groupBy("invoice_id").agg(
-        F.sum(F.when(F.col("status") == "Paid", F.col("amount")).otherwise(F.lit(0))).alias("paid"))},
-        "invoice_balance")
+def _invoice_payments(spark: SparkSession, root: str) -> Parts:
+    return Parts(spark, f"{root}/invoices", "invoice_id bigint, total decimal(20,2), paid decimal(20,2)")
+
 
+def run_invoice_balance(spark: SparkSession, feed: DataFrame, invoices: DataFrame, root: str) -> StreamingQuery:
+    rows = feed.select("payment_id", "invoice_id", "amount", "status", "paid_at")
+    seen, balances = Parts(spark, f"{root}/seen", "payment_id bigint, day date"), _invoice_payments(spark, root)
+    totals = invoices.select("invoice_id", F.col("total").cast("decimal(20,2)").alias("total"))
 
-def invoice_balance_result(spark: SparkSession, root: str, invoices: DataFrame) -> DataFrame:
-    p = _partials(spark, root, "partials", "invoice_id bigint, paid decimal(20,2)")
-    paid = p.groupBy("invoice_id").agg(F.sum("paid").cast("decimal(20,2)").alias("paid"))
-    return paid.join(invoices.select("invoice_id", "total"), "invoice_id").select(
-        "invoice_id", "paid", F.greatest(F.col("total") - F.col("paid"), F.lit(0)).cast("decimal(20,2)")
-        .alias("balance"))
+    def step(batch: DataFrame, number: int) -> None:
+        with held(seen.fresh(batch, "payment_id", "paid_at", number)) as new:
+            paid = new.groupBy("invoice_id").agg(F.sum(F.when(F.col("status") == "Paid", F.col("amount")).otherwise(F.lit(0)))
+                                                 .cast("decimal(20,2)").alias("paid"))
+            balances.upsert(paid.join(totals, "invoice_id"), "invoice_id",
+                            {"total": F.max("total"), "paid": F.sum("paid").cast("decimal(20,2)")}, number)
+            seen.write(new.select("payment_id", "day", "part"), number)
+    return _start(rows, root, step, "invoice_balance")
 
 
 def invoice_balance_stream(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
     """Running paid amount and balance per invoice from the payment feed (invoices read as a table)."""
-    root = _run(spark, lambda r: run_invoice_balance(spark, read_feed(spark, source, "payments"), r), root,
-                "invoice-balance")
-    return invoice_balance_result(spark, root, Tables(spark, source).invoices)
+    invoices = Tables(spark, source).invoices
+    root = _run(spark, lambda r: run_invoice_balance(spark, read_feed(spark, source, "payments"), invoices, r), root, "invoice-balance")
+    return _invoice_payments(spark, root).read(latest=True).select(
+        "invoice_id", "paid", F.greatest(F.col("total") - F.col("paid"), F.lit(0)).cast("decimal(20,2)").alias("balance"))
 
 
 INVOICE_BALANCE_STREAM_SQL = """
@@ -152,38 +147,42 @@ FROM p JOIN invoices i USING (invoice_id)
 
 # ---- attendance per day ------------------------------------------------------------------------
 
+def _attendance(spark: SparkSession, root: str) -> Parts:
+    return Parts(spark, f"{root}/days", "day date, entries bigint, members bigint, rejections bigint, peak_hour int")
+
+
+def _by_day(entries: DataFrame) -> DataFrame:
+    allowed = F.col("result") == "Allowed"
+    hourly = entries.groupBy("day", F.hour("entered_at").alias("hour")).agg(
+        F.count_if(allowed).alias("n"), F.count_if(F.col("result") == "Rejected").alias("rejected"))
+    days = hourly.groupBy("day").agg(
+        F.sum("n").alias("entries"), F.sum("rejected").alias("rejections"),
+        F.max_by(F.when(F.col("n") > 0, F.col("hour")), F.struct(F.col("n"), -F.col("hour"))).alias("peak_hour"))
+    visitors = entries.where(allowed).groupBy(F.col("day").alias("_day")).agg(F.count_distinct("member_id").alias("members"))
+    return days.join(visitors, F.col("day").eqNullSafe(F.col("_day")), "left").select(
+        "day", "entries", F.coalesce("members", F.lit(0)).alias("members"), "rejections", "peak_hour", month_part("day").alias("part"))
+
+
 def run_daily_attendance(spark: SparkSession, feed: DataFrame, root: str) -> StreamingQuery:
-    rows = feed.select("access_id", "member_id", "entered_at", "result").dropDuplicates(["access_id"])
-
-    def build(b: DataFrame) -> dict[str, DataFrame]:
-        r = b.select(F.to_date("entered_at").alias("day"), F.hour("entered_at").alias("hour"), "member_id", "result")
-        return {"hourly": r.groupBy("day", "hour", "result").agg(F.count(F.lit(1)).alias("n")),
-                "visitors": r.where((F.col("result") == "Allowed") & F.col("member_id").isNotNull())
-                .select("day", "member_id").distinct()}
-    return _start(rows, root, build, "daily_attendance")
-
-
-def daily_attendance_result(spark: SparkSession, root: str) -> DataFrame:
-    hourly = _partials(spark, root, "hourly", "day date, hour int, result string, n bigint").groupBy(
-        "day", "hour", "result").agg(F.sum("n").alias("n"))
-    allowed = hourly.where(F.col("result") == "Allowed")
-    peak = allowed.groupBy("day").agg(F.sum("n").alias("entries"),
-                                      F.max_by("hour", F.struct(F.col("n"), -F.col("hour"))).alias("peak_hour"))
-    rejected = hourly.groupBy("day").agg(F.sum(F.when(F.col("result") == "Rejected", F.col("n"))).alias("rejections"))
-    visitors = _partials(spark, root, "visitors", "day date, member_id bigint").groupBy("day").agg(
-        F.count_distinct("member_id").alias("members"))
-    out = rejected.join(peak, "day", "left").join(visitors, "day", "left")
-    return out.select("day", F.coalesce("entries", F.lit(0)).cast("bigint").alias("entries"),
-                      F.coalesce("members", F.lit(0)).cast("bigint").alias("members"),
-                      F.coalesce("rejections", F.lit(0)).cast("bigint").alias("rejections"),
-                      F.col("peak_hour").cast("int"))
+    rows = feed.select("access_id", "member_id", "entered_at", "result")
+    entries = Parts(spark, f"{root}/entries", "access_id bigint, member_id bigint, entered_at timestamp_ntz, result string, day date")
+    results = _attendance(spark, root)
+
+    def step(batch: DataFrame, number: int) -> None:
+        with held(entries.fresh(batch, "access_id", "entered_at", number)) as new:
+            touched = new.select("day", "part").distinct()
+            days = [r["day"] for r in touched.collect()]
+            others = results.read({r["part"] for r in touched.select("part").distinct().collect()}, before=number, latest=True)
+            others = others.where(~F.coalesce(F.col("day").isin([d for d in days if d]), F.lit(None in days)))
+            results.write(_by_day(entries.of_days(days, number).unionByName(new)).unionByName(others), number)
+            entries.write(new, number)
+    return _start(rows, root, step, "daily_attendance")
 
 
 def daily_attendance_stream(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
     """Per-day allowed entries, distinct members, rejections and peak hour, from the access feed."""
-    root = _run(spark, lambda r: run_daily_attendance(spark, read_feed(spark, source, "access_log"), r), root,
-                "daily-attendance")
-    return daily_attendance_result(spark, root)
+    root = _run(spark, lambda r: run_daily_attendance(spark, read_feed(spark, source, "access_log"), r), root, "daily-attendance")
+    return _attendance(spark, root).read(latest=True).drop("part")
 
 
 DAILY_ATTENDANCE_STREAM_SQL = """
@@ -223,23 +222,26 @@ def decide_scans(scans: DataFrame, t: Tables) -> DataFrame:
                     reason.alias("reason"))
 
 
+_DECISION = "scan_id bigint, presented_code string, scanned_at timestamp_ntz, member_id bigint, allowed boolean, reason string, day date"
+
+
 def run_scan_decisions(spark: SparkSession, feed: DataFrame, t: Tables, root: str) -> StreamingQuery:
-    rows = (feed.where(F.col("direction") == "in").select("scan_id", "presented_code", "scanned_at")
-            .dropDuplicates(["scan_id"]))
+    rows = feed.where(F.col("direction") == "in").select("scan_id", "presented_code", "scanned_at")
+    decisions, rejections = (Parts(spark, f"{root}/{name}", _DECISION) for name in ("decisions", "rejections"))
 
-    def build(b: DataFrame) -> dict[str, DataFrame]:
-        decided = decide_scans(b, t)
-        return {"decisions": decided, "rejections": decided.where(~F.col("allowed"))}
-    return _start(rows, root, build, "scan_decisions")
+    def step(batch: DataFrame, number: int) -> None:
+        new = decisions.fresh(batch, "scan_id", "scanned_at", number)
+        with held(decide_scans(new, t).withColumn("day", F.to_date("scanned_at")).withColumn("part", month_part("day"))) as decided:
+            decisions.write(decided, number)
+            rejections.write(decided.where(~F.col("allowed")), number)
+    return _start(rows, root, step, "scan_decisions")
 
 
 def scan_decisions_stream(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
     """Entry decision for every distinct 'in' scan; rejected scans are also logged once."""
     t = Tables(spark, source)
-    root = _run(spark, lambda r: run_scan_decisions(spark, read_feed(spark, source, "door_scans"), t, r), root,
-                "scan-decisions")
-    return _partials(spark, root, "decisions", "scan_id bigint, presented_code string, scanned_at timestamp_ntz, "
-                                               "member_id bigint, allowed boolean, reason string")
+    root = _run(spark, lambda r: run_scan_decisions(spark, read_feed(spark, source, "door_scans"), t, r), root, "scan-decisions")
+    return Parts(spark, f"{root}/decisions", _DECISION).read().drop("day", "part")
 
 
 SCAN_DECISIONS_STREAM_SQL = """
@@ -289,27 +291,47 @@ def _is_late():
             > int(LATE_AFTER.total_seconds() * 1_000_000))
 
 
-def run_visit_pairing(spark: SparkSession, feed: DataFrame, root: str) -> StreamingQuery:
-    rows = feed.dropDuplicates(["scan_id"])
-    return _start(rows, root, lambda b: {"late": b.where(_is_late()),
-                                         "paired_input": b.where(~_is_late()).select(
-                                             "scan_id", "presented_code", "direction", "scanned_at")},
-                  "visit_pairing")
+_SCAN = "scan_id bigint, presented_code string, direction string, scanned_at timestamp_ntz"
+_VISIT = ("entry_scan_id bigint, presented_code string, entered_at timestamp_ntz, exited_at timestamp_ntz, closed_by string")
 
 
-def visit_pairing_stream(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
-    """Visits paired per presented code from the door feed; scans over an hour late go to a late table.
+def _open_scans(spark: SparkSession, root: str) -> Parts:
+    """Scans that a later one can still follow; a row without id stands for none."""
+    return Parts(spark, f"{root}/open", _SCAN)
+
+
+def run_visit_pairing(spark: SparkSession, feed: DataFrame, root: str) -> StreamingQuery:
+    """Pair scans as they arrive, in order of arrival.
 
-    Each micro-batch appends its non-late scans to the per-code scan log
-    (its partial) and its late scans to the late table; the visits are the
-    pairing of the whole log, so scans arriving out of order within the hour
-    still land in their place.
+    A scan that isn't late arrives within an hour, so up to an hour before the
+    latest arrival all scans are known.  Visits that ended by then are written
+    for good; only open visits and the scans of that last hour are kept.
     """
-    root = _run(spark, lambda r: run_visit_pairing(spark, read_feed(spark, source, "door_scans"), r), root,
-                "visit-pairing")
-    log = _partials(spark, root, "paired_input", "scan_id bigint, presented_code string, direction string, "
-                                                 "scanned_at timestamp_ntz")
-    return pair_visits(log)
+    seen, visits, waiting = Parts(spark, f"{root}/seen", "scan_id bigint, day date"), Parts(spark, f"{root}/visits", _VISIT), _open_scans(spark, root)
+    late = Parts(spark, f"{root}/late", f"{_SCAN}, received_at timestamp_ntz")
+
+    def step(batch: DataFrame, number: int) -> None:
+        with held(seen.fresh(batch, "scan_id", "scanned_at", number)) as new:
+            late.write(new.where(_is_late()).select("scan_id", "presented_code", "direction", "scanned_at", "received_at", "part"), number)
+            seen.write(new.select("scan_id", "day", "part"), number)
+            known = F.lit(new.agg(F.max("received_at")).first()[0]).cast("timestamp_ntz") - F.expr("interval 1 hour")
+            columns = ["scan_id", "presented_code", "direction", "scanned_at"]
+            kept = waiting.read(before=number, latest=True).where("scan_id is not null")
+            with held(kept.select(*columns).unionByName(new.where(~_is_late()).select(*columns))) as scans:
+                with held(pair_visits(scans).where(F.col("exited_at") < known)) as ended:
+                    visits.write(ended.withColumn("part", month_part("entered_at")), number)
+                    still = (scans.where((F.col("direction") == "in") | (F.col("scanned_at") >= known) | known.isNull())
+                             .join(ended.select(F.col("entry_scan_id").alias("scan_id")), "scan_id", "left_anti"))
+                    none = spark.createDataFrame([(None,) * 4], _SCAN)
+                    waiting.write(still.unionByName(none).withColumn("part", F.lit("all")), number)
+    return _start(feed, root, step, "visit_pairing")
+
+
+def visit_pairing_stream(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+    """Visits paired per presented code from the door feed; scans over an hour late go to a late table."""
+    root = _run(spark, lambda r: run_visit_pairing(spark, read_feed(spark, source, "door_scans"), r), root, "visit-pairing")
+    recent = pair_visits(_open_scans(spark, root).read(latest=True).where("scan_id is not null").drop("part"))
+    return Parts(spark, f"{root}/visits", _VISIT).read().drop("part").unionByName(recent)
 
 
 VISIT_PAIRING_STREAM_SQL = """
@@ -325,24 +347,53 @@ FROM n WHERE direction = 'in'
 
 # ---- no-shows ----------------------------------------------------------------------------------
 
-def no_show_stream(spark: SparkSession, source: str, as_of=AS_OF, root: str | None = None) -> DataFrame:
-    """Confirmed bookings whose day has passed without an allowed entry by their member.
+def _no_show_tables(spark: SparkSession, root: str) -> dict[str, Parts]:
+    columns = {"due": "booking_id bigint, member_id bigint, day date", "came": "member_id bigint, day date",
+               "no_shows": "booking_id bigint, member_id bigint, day date", "closings": "until date, batch_seen bigint"}
+    return {name: Parts(spark, f"{root}/{name}", c) for name, c in columns.items()}
 
-    The access feed is reduced per micro-batch to distinct (member, day)
-    attendance marks; a booking is reported once its day is before the
-    business day and no mark exists for (member, booking day).
+
+def run_no_shows(spark: SparkSession, bookings: DataFrame, entries: DataFrame, root: str) -> StreamingQuery:
+    """Sort both feeds, read as one stream, by day: bookings that are due and members who came."""
+    t = _no_show_tables(spark, root)
+    rows = (bookings.where(F.col("status") == "Confirmed")
+            .select("booking_id", "member_id", F.to_date("start_at").alias("day"), F.lit(True).alias("booked"))
+            .unionByName(entries.where((F.col("result") == "Allowed") & F.col("member_id").isNotNull()).select(
+                F.lit(None).cast("bigint").alias("booking_id"), "member_id", F.to_date("entered_at").alias("day"), F.lit(False).alias("booked"))))
+
+    def step(batch: DataFrame, number: int) -> None:
+        batch = batch.withColumn("part", month_part("day"))
+        t["due"].write(batch.where("booked").select("booking_id", "member_id", "day", "part"), number)
+        t["came"].write(batch.where("not booked").select("member_id", "day", "part").distinct(), number)
+    return _start(rows, root, step, "no_shows")
+
+
+def close_days(spark: SparkSession, root: str, as_of=AS_OF) -> None:
+    """Report the no-shows of days before ``as_of`` that no earlier call has closed, or that got new bookings since.
+
+    Reads the months in question only.  Each booking is reported once; an entry
+    that arrives after its day was closed doesn't take the report back.
     """
-    t = Tables(spark, source)
-    today = as_of_value(as_of).date()
-    feed = read_feed(spark, source, "access_log")
-    marks = (feed.where((F.col("result") == "Allowed") & F.col("member_id").isNotNull())
-             .select("member_id", F.to_date("entered_at").alias("day")).dropDuplicates(["member_id", "day"]))
-    root = _run(spark, lambda r: _start(marks, r, lambda b: {"marks": b}, "no_show_marks"), root, "no-show")
-    seen = _partials(spark, root, "marks", "member_id bigint, day date")
-    due = t.bookings.where((F.col("status") == "Confirmed") & (F.to_date("start_at") < F.lit(today))).select(
-        "booking_id", "member_id", F.to_date("start_at").alias("booking_day"))
-    return due.join(seen.withColumnRenamed("day", "booking_day"), ["member_id", "booking_day"], "left_anti").select(
-        "booking_id", "member_id", "booking_day")
+    t = _no_show_tables(spark, root)
+    today, booked = as_of_value(as_of).date(), t["due"].batches()
+    last = t["closings"].read(latest=True).first()
+    months = [m for m, numbers in booked.items() if m <= f"{today:%Y-%m}"
+              and (last is None or m >= f"{last['until']:%Y-%m}" or numbers[-1] > last["batch_seen"])]
+    number = 1 + max((n for numbers in t["closings"].batches().values() for n in numbers), default=-1)
+    due = t["due"].read(months).where(F.col("day") < F.lit(today))
+    t["no_shows"].write(due.join(t["came"].read(months), ["part", "day", "member_id"], "left_anti")
+                        .join(t["no_shows"].read(months, before=number).select("part", "booking_id"), ["part", "booking_id"], "left_anti")
+                        .select("booking_id", "member_id", "day", "part"), number)
+    newest = max((n for numbers in booked.values() for n in numbers), default=-1)
+    t["closings"].write(spark.createDataFrame([(today, newest, "all")], "until date, batch_seen bigint, part string"), number)
+
+
+def no_show_stream(spark: SparkSession, source: str, as_of=AS_OF, root: str | None = None) -> DataFrame:
+    """Confirmed bookings whose day has passed without an allowed entry by their member, from both feeds."""
+    feeds = read_feed(spark, source, "bookings"), read_feed(spark, source, "access_log")
+    root = _run(spark, lambda r: run_no_shows(spark, *feeds, r), root, "no-show")
+    close_days(spark, root, as_of)
+    return _no_show_tables(spark, root)["no_shows"].read().select("booking_id", "member_id", F.col("day").alias("booking_day"))
 
 
 NO_SHOW_STREAM_SQL = """
