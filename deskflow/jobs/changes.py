@@ -112,7 +112,8 @@ def membership_state_from_invoices(spark: SparkSession, source: str, after: Data
     """Membership and booking changes that follow from invoice status changes.
 
     ``after`` is a later snapshot of the invoices, by default the table
-    ``invoices_next``.
+    ``invoices_next``.  With ``out`` the changed memberships and bookings are
+    written too.  Nothing reacts to those changes in turn, so one pass is all.
     """
     t = Tables(spark, source)
     if after is None:
@@ -120,8 +121,18 @@ def membership_state_from_invoices(spark: SparkSession, source: str, after: Data
         after = spark.read.schema(columns).parquet(t.path("invoices_next"))
     rows = invoice_reactions(t.invoices, after, t)
     if out:
-        write_table(rows, out, "state_changes")
+        write_state_changes(t, rows, out)
     return rows
 
 
+def write_state_changes(t: Tables, changes: DataFrame, out: str) -> None:
+    """Write the rows of ``invoice_reactions``, and the memberships and bookings with their new status."""
+    changes = changes.checkpoint(eager=True)
+    write_table(changes, out, "state_changes")
+    for table, key in (("memberships", "membership_id"), ("bookings", "booking_id")):
+        rows = t.table(table)
+        new = changes.where(F.col("table_name") == table).select(F.col("row_id").alias(key), F.col("new_status").alias("_new"))
+        write_table(rows.join(new, key, "left").withColumn("status", F.coalesce("_new", "status")).select(*rows.columns), out, table)
+
+
 EXTRA_QUERIES = ("audit_change_log", "membership_state_from_invoices")

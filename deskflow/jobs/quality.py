@@ -85,9 +85,10 @@ def _badges(t: Tables) -> DataFrame:
 def duplicate_key_check(spark: SparkSession, source: Source) -> DataFrame:
     """Values of declared unique keys held by two or more distinct rows.
 
-    Text keys compare ignoring case, accents and trailing blanks.  Distinct
+    Text keys compare ignoring case, accents and trailing blanks, under
+    Spark's Unicode collation; ``key_value`` is the plainest spelling.  Distinct
     rows are told apart by a 64-bit hash of the whole row, so identical
-    copies count once and the shuffle carries 16 bytes per row.
+    copies count once.
     """
     t = Tables.of(spark, source)
     parts = []
@@ -98,9 +99,11 @@ def duplicate_key_check(spark: SparkSession, source: Source) -> DataFrame:
             vals = df.select(row.alias("__row"), F.explode("badges.code").alias("__v"))
         else:
             vals = df.select(row.alias("__row"), F.col(column).alias("__v"))
-        key = fold_text(F.col("__v")) if text else F.col("__v").cast("string")
-        counted = (vals.where(F.col("__v").isNotNull()).select(key.alias("key_value"), "__row").distinct()
-                   .groupBy("key_value").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1))
+        spelt = fold_text(F.col("__v")) if text else F.col("__v").cast("string")
+        key = F.collate(spelt, "UNICODE_CI_AI_RTRIM") if text else spelt
+        counted = (vals.where(F.col("__v").isNotNull()).groupBy(key.alias("__key"), "__row").agg(F.min(spelt).alias("key_value"))
+                   .groupBy("__key").agg(F.min("key_value").alias("key_value"), F.count(F.lit(1)).alias("copies"))
+                   .where(F.col("copies") > 1))
         parts.append(counted.select(F.lit(table).alias("table_name"), F.lit(column).alias("key_column"),
                                     "key_value", "copies"))
     return _union(parts)

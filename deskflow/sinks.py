@@ -34,7 +34,7 @@ def append_new(spark: SparkSession, df: DataFrame, folder: str, name: str, keys:
     fresh = df
     if path_exists(spark, path):
         existing = spark.read.parquet(path).select(*keys).distinct()
-        fresh = df.join(existing, keys, "left_anti").checkpoint(eager=True)
+        fresh = df.join(existing, keys, "left_anti").select(*df.columns).checkpoint(eager=True)
     fresh.write.mode("append").parquet(path)
     return fresh
 

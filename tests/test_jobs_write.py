@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskflow.jobs import access_jobs, billing_jobs, booking_jobs, membership_jobs, nightly
+from deskflow.sources.tables import Tables
 from tests.conftest import data_dir
 
 SRC = None
@@ -72,6 +73,47 @@ def test_nightly_run_restarts_where_it_stopped(spark, scratch, src):
     assert [r.changed for r in again] == [r.changed for r in first.collect()]
 
 
+def test_two_nights_in_a_row(spark, scratch, src):
+    """The second night is stopped between a step's output and its marker, and goes on."""
+    first, second = f"{scratch}/1", f"{scratch}/2"
+    nightly.nightly_batch_run(spark, src, run=first)
+    source, later = nightly.layered_source(first, src), "2026-06-24 00:00:00"
+    tables = Tables(spark, source)
+    paid = (tables.invoices.where("status = 'Paid'").select("invoice_id", "membership_id")
+            .join(spark.read.parquet(f"{src}/invoices.parquet").where("status <> 'Paid'").select("invoice_id"), "invoice_id")
+            .join(Tables(spark, src).memberships.where("status = 'Suspended' and end_date > '2026-07-01'"), "membership_id"))
+    reacted = spark.read.parquet(f"{first}/03_react_to_invoices/state_changes.parquet")
+    assert reacted.count() > 0
+    assert paid.join(reacted, F.col("membership_id") == F.col("row_id"), "left_anti").count() == 0
+
+    nightly.nightly_batch_run(spark, source, as_of=later, run=second)
+    step = next(f for f in nightly.step_folders(second) if f.endswith("mark_no_shows_with_penalty"))
+    penalties = sorted(map(str, spark.read.parquet(f"{step}/penalties.parquet").collect()))
+    os.rename(f"{step}/_step_done.parquet", f"{step}/_not_done.parquet")
+    again = {r.name: r.status for r in nightly.nightly_batch_run(spark, source, as_of=later, run=second).collect()}
+    assert [n for n, s in again.items() if s == "ran"] == ["mark_no_shows_with_penalty"]
+    assert penalties == sorted(map(str, spark.read.parquet(f"{step}/penalties.parquet").collect()))
+    charged = spark.read.parquet(f"{step}/penalties.parquet")
+    assert charged.count() == charged.select("booking_id").distinct().count() > 0
+
+
+def test_purge_takes_penalties_along(spark, scratch, src):
+    marked = booking_jobs.mark_no_shows_with_penalty(spark, src, out=scratch).select("booking_id").collect()
+    purged = booking_jobs.purge_old_no_shows(spark, [scratch, src], as_of="2027-01-01 00:00:00", out=f"{scratch}/later")
+    assert {r.booking_id for r in marked} <= {r.booking_id for r in purged.collect()}
+    assert spark.read.parquet(f"{scratch}/later/penalties.parquet").count() == 0
+
+
+def test_consolidated_invoices_have_a_line_for_each_membership(spark, scratch, src):
+    report = {r.company_id: r for r in membership_jobs.consolidated_company_invoices(spark, src, out=scratch).collect()}
+    written = spark.read.parquet(f"{scratch}/invoices.parquet")
+    known = Tables(spark, src).invoices.select("invoice_id")
+    for r in written.join(known, "invoice_id", "left_anti").collect():
+        assert len(r.lines) == report[r.company_id].line_count and sum(x.amount for x in r.lines) == r.total == report[r.company_id].total
+    ids = written.select(F.explode("lines.line_id").alias("id"))
+    assert ids.count() - ids.distinct().count() == Tables(spark, src).invoices.select(F.explode("lines.line_id").alias("id")).groupBy("id").count().where("count > 1").count()
+
+
 def test_new_invoice_numbers_never_collide(spark, src):
     new = membership_jobs.membership_invoices(spark, src).select("invoice_number")
     existing = spark.read.parquet(f"{src}/invoices.parquet").select("invoice_number")

@@ -5,7 +5,7 @@ import datetime as dt
 from deskflow.jobs.changes import audit_change_log, audit_rows, invoice_reactions, membership_state_from_invoices
 from deskflow.jobs.enrollment import UPLOADS, bulk_employee_enrollment
 from deskflow.jobs.membership_jobs import register_memberships
-from deskflow.jobs.quality import delete_planner
+from deskflow.jobs.quality import delete_planner, duplicate_key_check
 from deskflow.sources.schema import struct_of
 from deskflow.sources.tables import Tables
 from tests.conftest import data_dir
@@ -92,3 +92,11 @@ def test_second_run_of_join_requests_adds_nothing(spark, scratch):
     again = register_memberships(spark, [f"{scratch}/1", folder], out=f"{scratch}/2").select("request_id", "membership_id").collect()
     rows = [spark.read.parquet(f"{scratch}/{k}/memberships.parquet").count() for k in (1, 2)]
     assert sorted(first) == sorted(again) and rows[0] == rows[1]
+
+
+def test_keys_collide_under_any_accent(spark):
+    emails = ["miloš@x.test", "Milos@x.test ", "milan@x.test", "ørsted@x.test", None, None]
+    source = {t: frame(spark, t) for t in ("companies", "spaces", "invoices", "plan_types")} | {
+        "members": frame(spark, "members", *[{"member_id": i, "national_id": str(i), "email": e} for i, e in enumerate(emails)])}
+    got = [(r.key_column, r.key_value, r.copies) for r in duplicate_key_check(spark, source).collect()]
+    assert got == [("email", "milos@x.test", 2)]
