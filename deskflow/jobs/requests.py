@@ -17,6 +17,8 @@ without leaving the JVM.
 
 from __future__ import annotations
 
+from bisect import bisect_left
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,14 +31,20 @@ from deskflow.sources.tables import AS_OF, Source, Tables
 
 
 def _greedy(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Accept requests of one cluster in arrival order unless they overlap an already accepted one."""
+    """Accept requests of one cluster in arrival order unless they overlap an already accepted one.
+
+    Accepted requests don't overlap, so a new one can only clash with those next to it.
+    """
     pdf = pdf.sort_values(["requested_at", "request_id"])
-    taken: list[tuple] = []
+    starts: list[int] = []
+    ends: list[int] = []
     accepted = []
-    for start, end in zip(pdf["start"], pdf["end"]):
-        ok = all(not (start < e and end > s) for s, e in taken)
+    for start, end in zip(pdf["start"].astype("int64").tolist(), pdf["end"].astype("int64").tolist()):
+        at = bisect_left(starts, start)
+        ok = (at == 0 or ends[at - 1] <= start) and (at == len(starts) or starts[at] >= end)
         if ok:
-            taken.append((start, end))
+            starts.insert(at, start)
+            ends.insert(at, end)
         accepted.append(ok)
     return pd.DataFrame({"request_id": pdf["request_id"].to_numpy(), "accepted": accepted})
 

@@ -7,7 +7,7 @@ from collections import defaultdict
 import pandas as pd
 import pytest
 
-from deskflow.jobs.requests import admit_booking_requests
+from deskflow.jobs.requests import _greedy, admit_booking_requests
 from tests.conftest import data_dir
 
 AS_OF = dt.datetime(2026, 6, 15)
@@ -70,3 +70,10 @@ def test_admission_matches_sequential_pass(spark, folder):
     want = _sequential(path)
     assert got == want
     assert sum(v is None for v in got.values()) > 0
+
+
+def test_long_chain_of_competing_requests():
+    n = 100_000
+    start = pd.Timestamp("2026-07-01") + pd.to_timedelta(range(n), unit="min")
+    chain = pd.DataFrame({"request_id": range(n), "requested_at": pd.Timestamp("2026-06-01"), "start": start, "end": start + pd.Timedelta(minutes=2)})
+    assert _greedy(chain).accepted.tolist() == [i % 2 == 0 for i in range(n)]
