@@ -15,6 +15,7 @@ from deskflow.output_schemas import OUTPUT_COLUMNS
 
 MODULES = (
     "deskflow.plans.access",
+    "deskflow.plans.accounts",
     "deskflow.plans.members",
     "deskflow.plans.bookings",
     "deskflow.plans.billing",

@@ -149,4 +149,11 @@ OUTPUT_COLUMNS: dict[str, str] = {
     "weekly_inactive_members_report": "inactive bigint, recipient string, message string, created_at timestamp_ntz",
     "weekly_occupancy_report": "completed bigint, recipient string, message string, created_at timestamp_ntz",
     "ytd_income_notice": "year int, income decimal(20,2), recipient string, message string, created_at timestamp_ntz",
+    "available_spaces": "space_id bigint, code string, name string, space_type string, capacity int",
+    "member_directory": "member_id bigint, national_id string, first_name string, last_name string, email string, phone string, status string, company_id bigint, company_name string",
+    "member_bookings_by_status": "member_id bigint, status string, bookings bigint",
+    "receivables_aging": "member_id bigint, not_due decimal(20,2), days_30 decimal(20,2), days_60 decimal(20,2), days_90 decimal(20,2), older decimal(20,2), total decimal(20,2)",
+    "billing_reconciliation": "kind string, item_id bigint, member_id bigint, problem string, bills bigint, billed decimal(20,2)",
+    "member_account_statement": "member_id bigint, kind string, entry_id bigint, entry_at timestamp_ntz, amount decimal(10,2), balance decimal(20,2)",
+    "membership_retention": "cohort date, month date, members bigint, retained bigint, rate decimal(5,2)",
 }

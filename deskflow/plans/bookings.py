@@ -490,3 +490,23 @@ def service_income(spark: SparkSession, source: Source) -> DataFrame:
 SERVICE_INCOME_SQL = """
 SELECT CAST(coalesce(sum(subtotal), 0) AS DECIMAL(20,2)) AS income FROM service_orders WHERE status <> 'Blocked'
 """
+
+
+def available_spaces(spark: SparkSession, source: Source) -> DataFrame:
+    """Spaces open for booking, with type and capacity."""
+    return Tables.of(spark, source).spaces.where(F.col("status") == "Available").select(
+        "space_id", "code", "name", "space_type", "capacity")
+
+
+AVAILABLE_SPACES_SQL = "SELECT space_id, code, name, space_type, capacity FROM spaces WHERE status = 'Available'"
+
+
+def member_bookings_by_status(spark: SparkSession, source: Source, status: str | None = None) -> DataFrame:
+    """Number of bookings per member and status, of one status if it is given."""
+    bookings = Tables.of(spark, source).bookings
+    if status:
+        bookings = bookings.where(F.col("status") == status)
+    return bookings.groupBy("member_id", "status").agg(F.count(F.lit(1)).alias("bookings"))
+
+
+MEMBER_BOOKINGS_BY_STATUS_SQL = "SELECT member_id, status, count(*) AS bookings FROM bookings GROUP BY ALL"

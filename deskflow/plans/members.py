@@ -504,3 +504,21 @@ SELECT d.member_id, p.plan_type_id, CAST(d.d AS INTEGER) AS discount_pct,
        CAST(round(p.price * (100 - d.d) / 100, 2) AS DECIMAL(10,2)) AS price
 FROM d CROSS JOIN plan_types p
 """
+
+
+def member_directory(spark: SparkSession, source: Source, company_id: int | None = None) -> DataFrame:
+    """Contact details of all members, or of those of one known company."""
+    t = Tables.of(spark, source)
+    companies = t.companies.select("company_id", F.col("name").alias("company_name"))
+    members = t.members.select("member_id", "national_id", "first_name", "last_name", "email", "phone", "status", "company_id")
+    if company_id is None:
+        found = members.join(companies, "company_id", "left")
+    else:
+        found = members.where(F.col("company_id") == company_id).join(companies, "company_id")
+    return found.select(*members.columns, "company_name")
+
+
+MEMBER_DIRECTORY_SQL = """
+SELECT m.member_id, m.national_id, m.first_name, m.last_name, m.email, m.phone, m.status, m.company_id, c.name AS company_name
+FROM members m LEFT JOIN companies c USING (company_id)
+"""

@@ -6,6 +6,8 @@ from deskflow.jobs.changes import audit_change_log, audit_rows, invoice_reaction
 from deskflow.jobs.enrollment import UPLOADS, bulk_employee_enrollment
 from deskflow.jobs.membership_jobs import register_memberships
 from deskflow.jobs.quality import delete_planner, duplicate_key_check
+from deskflow.plans.bookings import member_bookings_by_status
+from deskflow.plans.members import member_directory
 from deskflow.sources.schema import struct_of
 from deskflow.sources.tables import Tables
 from tests.conftest import data_dir
@@ -100,3 +102,14 @@ def test_keys_collide_under_any_accent(spark):
         "members": frame(spark, "members", *[{"member_id": i, "national_id": str(i), "email": e} for i, e in enumerate(emails)])}
     got = [(r.key_column, r.key_value, r.copies) for r in duplicate_key_check(spark, source).collect()]
     assert got == [("email", "milos@x.test", 2)]
+
+
+def test_lists_with_a_filter(spark):
+    source = {"companies": frame(spark, "companies", {"company_id": 1, "name": "One"}),
+              "members": frame(spark, "members", *[{"member_id": i, "company_id": c} for i, c in enumerate([1, 2, None])]),
+              "bookings": frame(spark, "bookings", *[{"booking_id": i, "member_id": 5, "status": s} for i, s in enumerate(["Pending", "Pending", "Cancelled"])])}
+    listed = lambda **of: [(r.member_id, r.company_name) for r in member_directory(spark, source, **of).orderBy("member_id").collect()]
+    assert listed() == [(0, "One"), (1, None), (2, None)]
+    assert listed(company_id=1) == [(0, "One")] and listed(company_id=2) == []
+    assert [tuple(r) for r in member_bookings_by_status(spark, source, status="Pending").collect()] == [(5, "Pending", 2)]
+    assert member_bookings_by_status(spark, source, status="").count() == 2
