@@ -245,27 +245,30 @@ def delete_planner(spark: SparkSession, source: Source, targets: DataFrame | Non
     ``delete_requests``.  One row per target: the verdict ('delete', 'refuse'
     or 'unknown'), what blocks it, and how many dependent rows would be set to
     null or go with it.  Payments are never deleted, nor is a membership whose
-    member has a booking ahead.
+    member has a booking ahead.  Only dependents of the rows to delete are counted.
     """
     t = Tables.of(spark, source)
-    targets = requested_deletes(t) if targets is None else targets.distinct()
+    targets = (requested_deletes(t) if targets is None else targets.distinct()).checkpoint(eager=True)
     deps = []
 
+    def wanted(table: str, rows: DataFrame) -> DataFrame:
+        return rows.join(targets.where(F.col("table_name") == table).select("row_id"), "row_id", "left_semi")
+
     def depend(rows: DataFrame, table: str, ref: str, rule: str):
         deps.append(rows.select(F.lit(table).alias("table_name"), "row_id", F.lit(ref).alias("ref"), F.lit(rule).alias("rule"), "n"))
 
     for target, dep_table, dep_col, rule in DELETE_RULES:
         rows = t.table(dep_table).where(F.col(dep_col).isNotNull()).select(F.col(dep_col).alias("row_id"), ROW_ID[dep_table])
+        rows = wanted(target, rows)
         rows = rows.distinct() if dep_table in REDELIVERED else rows
         depend(rows.groupBy("row_id").agg(F.count(F.lit(1)).alias("n")), target, f"{dep_table}.{dep_col}", rule)
     for table, column in OWNED_LISTS:
-        depend(t.table(table).where(F.size(column) > 0).select(F.col(ROW_ID[table]).alias("row_id"), F.size(column).cast("long").alias("n")),
-               table, f"{table}.{column}", "cascade")
+        lists = t.table(table).where(F.size(column) > 0).select(F.col(ROW_ID[table]).alias("row_id"), F.size(column).cast("long").alias("n"))
+        depend(wanted(table, lists), table, f"{table}.{column}", "cascade")
     ahead = t.bookings.where(F.col("status").isin("Pending", "Confirmed") & (F.col("start_at") > now_col(as_of))).select("member_id")
-    depend(t.memberships.join(ahead, "member_id", "left_semi").select(F.col("membership_id").alias("row_id"), F.lit(1).cast("long").alias("n")),
-           "memberships", "upcoming bookings", "refuse")
-    depend(t.payments.select(F.col("payment_id").alias("row_id"), F.lit(1).cast("long").alias("n")).distinct(),
-           "payments", "payments are kept", "refuse")
+    memberships = wanted("memberships", t.memberships.select(F.col("membership_id").alias("row_id"), "member_id"))
+    depend(memberships.join(ahead, "member_id", "left_semi").withColumn("n", F.lit(1).cast("long")), "memberships", "upcoming bookings", "refuse")
+    depend(wanted("payments", t.payments.select(F.col("payment_id").alias("row_id"))).distinct().withColumn("n", F.lit(1).cast("long")), "payments", "payments are kept", "refuse")
     known = _union([t.table(n).select(F.lit(n).alias("table_name"), F.col(ROW_ID[n]).alias("row_id"))
                     for n in ("companies", "members", "memberships", "spaces", "bookings", "invoices", "payments")])
     known = targets.join(known, ["table_name", "row_id"], "left_semi").withColumn("known", F.lit(True))
