@@ -24,7 +24,7 @@ from deskflow.operators.sequencing import next_in_order
 from deskflow.session import fresh_folder
 from deskflow.sources.schema import struct_of
 from deskflow.sources.tables import AS_OF, Source, Tables, as_of_value
-from deskflow.streaming.parts import Parts, held, month_part
+from deskflow.streaming.parts import Parts, held, month_part, on_days, part_names
 
 
 def read_feed(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -170,11 +170,9 @@ def run_daily_attendance(spark: SparkSession, feed: DataFrame, root: str) -> Str
 
     def step(batch: DataFrame, number: int) -> None:
         with held(entries.fresh(batch, "access_id", "entered_at", number)) as new:
-            touched = new.select("day", "part").distinct()
-            days = [r["day"] for r in touched.collect()]
-            others = results.read({r["part"] for r in touched.select("part").distinct().collect()}, before=number, latest=True)
-            others = others.where(~F.coalesce(F.col("day").isin([d for d in days if d]), F.lit(None in days)))
-            results.write(_by_day(entries.of_days(days, number).unionByName(new)).unionByName(others), number)
+            days = [r["day"] for r in new.select("day").distinct().collect()]
+            others = results.read(part_names(days), before=number, latest=True)
+            results.write(_by_day(entries.of_days(days, number).unionByName(new)).unionByName(others.where(~on_days(days))), number)
             entries.write(new, number)
     return _start(rows, root, step, "daily_attendance")
 

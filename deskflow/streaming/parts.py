@@ -35,6 +35,18 @@ def month_part(day: str | Column) -> Column:
     return F.coalesce(F.date_format(day, "yyyy-MM"), F.lit("none"))
 
 
+def part_names(days: Iterable[dt.date | None]) -> set[str]:
+    """The parts that hold these days, as ``month_part`` names them."""
+    return {"none" if d is None else f"{d:%Y-%m}" for d in days}
+
+
+def on_days(days: Iterable[dt.date | None]) -> Column:
+    """True for rows whose ``day`` is one of these; null is a day of its own."""
+    listed = ", ".join(f"date'{d}'" for d in days if d is not None)  # as text: years of days are slow to pass one by one
+    known = F.expr(f"day in ({listed})") if listed else F.lit(False)
+    return known | F.col("day").isNull() if None in days else known & F.col("day").isNotNull()
+
+
 class Parts:
     """A table in parts; ``columns`` are its columns as DDL, without ``part``."""
 
@@ -81,9 +93,7 @@ class Parts:
 
     def of_days(self, days: list[dt.date | None], before: int | None = None) -> DataFrame:
         """Logged rows of some days."""
-        parts = {"none" if d is None else f"{d:%Y-%m}" for d in days}
-        known = [d for d in days if d is not None]
-        return self.read(parts, before).where(F.col("day").isin(known) | F.col("day").isNull())
+        return self.read(part_names(days), before).where(on_days(days))
 
     def upsert(self, rows: DataFrame, key: str, folds: dict[str, Column], batch: int) -> None:
         """Fold rows into those with the same ``key``; only the groups of keys that occur in ``rows`` are rewritten."""
