@@ -8,10 +8,9 @@ Finding the linked pairs rests on distances to reference fingerprints
 (pivots).  By the triangle inequality two fingerprints within k bits differ by
 at most k in their distance to any pivot.
 
-* The single-bit pivots give a fingerprint's coordinates exactly: their
-  distances over a slice of the 64 bits are the bits of the slice.  Cut into
-  k + 3 slices, two fingerprints within k bits agree on at least three of them,
-  so rows are grouped by each choice of three slices.  No linked pair is missed.
+* First, rows are grouped by slices of the 64 bits.  Cut into k + 3 slices, two
+  fingerprints within k bits agree on at least three of them, so there is a
+  group for each choice of three slices, and no linked pair is missed.
 * Within a group, a table of distances to many random pivots is computed once
   per fingerprint.  Pairs whose largest coordinate difference exceeds k are
   discarded; the Hamming distance itself is checked only for the survivors.
