@@ -1,26 +1,28 @@
-"""Score texts with a probabilistic suffix tree over their characters' bytes.
-
-The model predicts each byte from the bytes before it.  A context, up to
-``DEPTH`` bytes long, is kept when it is frequent enough and its next-byte
-distribution diverges from that of the context one byte shorter.  Distributions
-are smoothed towards the shorter context's.  A text's score is the sum of the
-log10 probabilities that the longest kept context gives to each of its bytes
-and to its end.
-
-Texts are lower-cased (A-Z) and their words joined by single spaces; a line feed
-marks the end.  The contexts kept are those that make up at least the share
-``least_share`` of the corpus, so there are at most 1 / ``least_share`` of each
-length and the tree has a fixed size at any corpus size.
-
-Beside it stands a plain word model with add-one smoothing, for comparison.  It
-needs the count of every word of the corpus at every text.  To bring them there
-without moving every word of every text, texts are stored in chunks as numbers
-of the chunk's own word list; only these lists are counted together.
+"""Score texts with a probabilistic suffix tree over their words.
+
+The model predicts each word, and the end of the text, from the words before it.
+A context of up to ``CONTEXT`` words is a state of the tree when it occurs at
+least ``LEAST`` times in the training texts and its next-word distribution
+diverges from that of the context one word shorter.  Distributions are smoothed
+towards the shorter context's; the shortest is a plain word model with add-one
+smoothing.  A text's score is the sum of the log10 probabilities that the longest
+state before each word gives it.  ``LEAST`` doesn't depend on the corpus, so the
+tree grows with it.
+
+The tree is never in one place.  Texts are stored in chunks, as files on shared
+storage.  Each chunk lists its distinct runs of words as sorted hashes, cut into
+parts of the hash range; each part adds up the counts of all chunks and answers
+each chunk with the totals of its own runs.  Divergences are summed the same way.
+A run has one entry per chunk, however common it is, so parts stay even.
+
+Single words are told apart by 64-bit hashes.  Longer runs have as many bits as
+the corpus needs for about one in ``2 ** SPARE_BITS`` to share its hash with another.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import io
+import uuid
 
 import numpy as np
 import pyarrow as pa
@@ -28,296 +30,238 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
-
-from deskflow.llm.batches import bounded, spread
-from deskflow.llm.storage import keep_table, shared_folder
-from deskflow.llm.words import Words
-
-DEPTH = 5
-SYMBOL_BITS = 6
-SYMBOLS = 1 << SYMBOL_BITS
-END = 10
-LANE = 1024
-SLICE_BYTES = 4 << 20
-
-
-def joined_texts(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """(bytes of all texts, each after ``DEPTH`` line feeds, with one more at the end; starts of the texts)."""
-    gap = b"\n" * DEPTH
-    data = np.frombuffer(gap + gap.join(words) + b"\n", np.uint8) if words else np.zeros(0, np.uint8)
-    return data, spread(np.array([len(w) + DEPTH for w in words], np.int64))[:-1] + DEPTH
-
-
-def count_grams(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct runs of ``DEPTH`` + 1 bytes that end in a byte of a text or its end, and their counts."""
-    counted = np.ones(len(data), bool)
-    for k in range(1, DEPTH):
-        counted[starts - k] = False
-    wide = data.astype(np.int64)
-    grams = np.zeros(len(data) - DEPTH, np.int64)
-    for k in range(DEPTH + 1):
-        grams |= wide[k: k + len(grams)] << (8 * (DEPTH - k))
-    return np.unique(grams[counted[DEPTH:]], return_counts=True)
-
-
-@dataclass
-class SuffixTree:
-    """The tree as an automaton: state = longest context known, one step per byte."""
-
-    symbol: np.ndarray  # of each byte
-    extra: np.ndarray  # log10 probability of each byte among those of its symbol
-    following: np.ndarray  # (state, symbol) -> state
-    log10: np.ndarray  # (state, symbol) -> log10 probability
-    contexts: int
-
-    def score(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """log10 probability of each text of ``joined_texts``.
-
-        Long runs of bytes are read side by side.  A state depends on the last
-        ``DEPTH`` bytes only, so each run starts that many bytes early.
-        """
-        if not len(starts):
-            return np.zeros(0)
-        symbols = self.symbol[data]
-        lanes = -(-len(data) // LANE)
-        padded = np.concatenate([np.full(DEPTH, self.symbol[END]), symbols, np.zeros(lanes * LANE - len(data), symbols.dtype)])
-        state = np.zeros(lanes, np.int32)
-        out = np.zeros((LANE, lanes), np.float32)
-        at = np.arange(lanes) * LANE
-        following, log10 = self.following.ravel(), self.log10.ravel()
-        for step in range(LANE + DEPTH):
-            cell = state * SYMBOLS + padded[at + step]
-            if step >= DEPTH:
-                out[step - DEPTH] = log10[cell]
-            state = following[cell]
-        each = out.T.ravel()[: len(data)].astype(np.float64) + self.extra[data]
-        sums = np.concatenate([[0], np.cumsum(each)])
-        ends = np.append(starts[1:] - DEPTH + 1, len(data))  # one past the line feed that ends the text
-        return sums[ends] - sums[starts]
-
-
-def fit_tree(grams: DataFrame, least_share: float = 1e-5, divergence: float = 0.01, weight: float = 10.0) -> SuffixTree:
-    """Build the tree from rows (gram, n) of a whole corpus.
-
-    ``divergence`` is the least Kullback-Leibler distance (nats) from the next
-    shorter context; ``weight`` is how many observations that context counts for.
-    """
-    seen = np.zeros(256)
-    for r in grams.groupBy((F.col("gram") % 256).alias("byte")).agg(F.sum("n").alias("n")).collect():
-        seen[r["byte"]] = r["n"]
-    total = seen.sum()
-    # Most bytes have a symbol of their own; the rarest share the last one.
-    order = np.argsort(-seen, kind="stable")
-    own = [int(b) for b in order if b != END][: SYMBOLS - 2]
-    symbol = np.full(256, SYMBOLS - 1, np.int32)
-    symbol[END] = 0
-    symbol[own] = np.arange(1, len(own) + 1)
-    shared = symbol == SYMBOLS - 1
-    extra = np.zeros(256)
-    extra[shared] = np.log10((seen[shared] + 1) / (seen[shared] + 1).sum())
-
-    def recode(batches):
-        for batch in batches:
-            old = batch["gram"].to_numpy()
-            new = np.zeros(len(old), np.int64)
-            for k in range(DEPTH + 1):
-                new |= symbol.astype(np.int64)[(old >> (8 * k)) & 255] << (SYMBOL_BITS * k)
-            yield pa.record_batch([pa.array(new), batch["n"]], names=["gram", "n"])
-
-    coded = keep_table(grams.mapInArrow(recode, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")))
-    levels = []
-    for depth in range(DEPTH + 1):  # contexts of each length with their next symbols; at most 1 / least_share of them
-        short = coded.groupBy(F.col("gram").bitwiseAND((1 << SYMBOL_BITS * (depth + 1)) - 1).alias("gram")).agg(F.sum("n").alias("n"))
-        nodes = (short.groupBy(F.shiftright("gram", SYMBOL_BITS).alias("context"))
-                 .agg(F.sum("n").alias("n"), F.collect_list(F.struct((F.col("gram") % SYMBOLS).alias("next"), "n")).alias("after"))
-                 .where(F.col("n") >= least_share * total))
-        levels.append({r["context"]: r["after"] for r in nodes.collect()})
-    return _automaton(levels, symbol, extra, divergence, weight)
-
-
-def _automaton(levels: list[dict], symbol: np.ndarray, extra: np.ndarray, divergence: float, weight: float) -> SuffixTree:
-    """Choose contexts by divergence and work out every step between them."""
-    root = np.ones(SYMBOLS)
-    for after in levels[0].get(0, []):
-        root[after["next"]] += after["n"]
-    chances = [{0: root / root.sum()}]
-    kept: list[set[int]] = [{0}]
-    for depth in range(1, DEPTH + 1):
-        chances.append({})
-        kept.append(set())
-        cut = (1 << SYMBOL_BITS * (depth - 1)) - 1
-        for context, after in sorted(levels[depth].items()):
-            above = chances[depth - 1].get(context & cut)
-            if above is None:
-                continue
-            counts = np.zeros(SYMBOLS)
-            counts[[a["next"] for a in after]] = [a["n"] for a in after]
-            chance = (counts + weight * above) / (counts.sum() + weight)
-            chances[depth][context] = chance
-            if (chance * np.log(chance / above)).sum() >= divergence:
-                kept[depth].add(context)
-    # A step must find its next context from the present one: with a context, keep all its shorter ends and beginnings.
-    states: list[set[int]] = [{0}, *(set() for _ in range(DEPTH))]
-    for depth in range(1, DEPTH + 1):
-        for context in kept[depth]:
-            for start in range(depth):
-                part = context >> SYMBOL_BITS * start
-                for length in range(1, depth - start + 1):
-                    states[length].add(part & ((1 << SYMBOL_BITS * length) - 1))
-    sorted_states = [np.array(sorted(s), np.int64) for s in states]
-    first = spread(np.array([len(s) for s in sorted_states]))
-    following = np.zeros((first[-1], SYMBOLS), np.int32)
-    log10 = np.zeros((first[-1], SYMBOLS), np.float32)
-    log10[0] = np.log10(chances[0][0])
-    signs = np.arange(SYMBOLS)
-    for depth in range(DEPTH + 1):
-        own = sorted_states[depth]
-        rows = slice(first[depth], first[depth + 1])
-        for row, context in zip(range(first[depth], first[depth + 1]), own.tolist()):
-            if context in kept[depth]:
-                log10[row] = np.log10(chances[depth][context])
-            elif depth:  # speaks like its longest shorter end
-                shorter = context & ((1 << SYMBOL_BITS * (depth - 1)) - 1)
-                log10[row] = log10[first[depth - 1] + np.searchsorted(sorted_states[depth - 1], shorter)]
-        steps = (own[:, None] << SYMBOL_BITS) | signs
-        for length in range(1, min(depth + 1, DEPTH) + 1):  # the longest one found last stays
-            wanted = steps & ((1 << SYMBOL_BITS * length) - 1)
-            known = sorted_states[length]
-            if len(known):
-                at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
-                following[rows] = np.where(known[at] == wanted, first[length] + at, following[rows])
-    return SuffixTree(symbol, extra, following, log10, sum(map(len, kept)))
-
-
-def _packed(values: np.ndarray, kind: str) -> bytes:
-    return zstandard.compress(values.astype(kind).tobytes(), 1)
-
-
-def _unpacked(data: bytes, kind: str) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data), kind)
-
-
-def _chunks(docs: DataFrame, folder: str) -> DataFrame:
-    """Texts in chunks, as a table with three kinds of rows.
-
-    ``words``: a chunk's word list (``data``) and how often each occurs in
-    training texts (``counts``).  ``text``: a text as numbers of words.
-    ``gram``: byte runs of the training texts and their counts.
-    """
-    schema = pa.schema([("kind", pa.string()), ("chunk", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()),
-                        ("data", pa.binary()), ("counts", pa.binary())])
 
-    def row(kind, chunk, data, counts):
-        return pa.RecordBatch.from_pylist([{"kind": kind, "chunk": chunk, "data": data, "counts": counts}], schema=schema)
+from deskflow.llm.batches import bounded, spread, whole_groups
+from deskflow.llm.storage import keep_table, open_store, replaced_file, shared_folder
+from deskflow.llm.words import Words, scramble
 
-    def run(batches):
-        chunk = TaskContext.get().partitionId() << 32
-        for batch in bounded(batches, "text"):
-            words = Words(batch["text"], lower=True)
-            held = batch["held_out"].to_numpy(zero_copy_only=False)
-            seen = np.bincount(words.code, minlength=len(words.distinct))
-            order = np.argsort(-seen, kind="stable")  # common words get small numbers, which pack well
-            number = np.empty(len(order), np.int64)
-            number[order] = np.arange(len(order))
-            learnt = np.repeat(~held, np.diff(words.offsets))
-            counts = np.bincount(number[words.code[learnt]], minlength=len(order))
-            listed = words.distinct.take(pa.array(order)).to_numpy(zero_copy_only=False).tolist()
-            yield row("words", chunk, zstandard.compress(" ".join(listed).encode(), 1), _packed(counts, "<i8"))
-            codes = number[words.code]
-            texts = [_packed(codes[a:b], "<u4") for a, b in zip(words.offsets[:-1].tolist(), words.offsets[1:].tolist())]
-            n = batch.num_rows
-            yield pa.record_batch([pa.array(["text"] * n), pa.array(np.full(n, chunk)), batch["doc_id"], batch["held_out"],
-                                   pa.array(texts, pa.binary()), pa.nulls(n, pa.binary())], schema=schema)
-            del words, learnt, codes, listed, texts
-            train = batch.filter(pa.array(~held)).select(["text"])
-            for part in bounded([train], "text", SLICE_BYTES):
-                grams, n = count_grams(*joined_texts([b" ".join((t or "").encode().lower().split()) for t in part["text"].to_pylist()]))
-                yield row("gram", chunk, _packed(grams, "<i8"), _packed(n, "<i8"))
-            chunk += 1
+CONTEXT = 3
+LEAST = 2
+DIVERGENCE = 0.01  # nats
+WEIGHTS = (100.0, 10.0, 3.0)  # how many observations the shorter context counts for, by length
+SPARE_BITS = 12
+CHUNK_BYTES = 8 << 20
+PART_WORDS = 2 << 20
 
-    table = docs.mapInArrow(run, "kind string, chunk long, doc_id long, held_out boolean, data binary, counts binary")
-    table.write.partitionBy("kind").parquet(folder)
-    return docs.sparkSession.read.schema(table.schema).parquet(folder)
+PLACE = "chunk long, step int, length int, part int, data binary"
+LISTS = PLACE + ", counts binary"  # sorted runs and their numbers in a chunk
+ANSWERS = PLACE + ", total long, known long"  # what all chunks together hold of them
 
 
-def _grams(table: DataFrame) -> DataFrame:
-    def run(batches):
-        for batch in batches:
-            for data, counts in zip(batch["data"].to_pylist(), batch["counts"].to_pylist()):
-                yield pa.record_batch([pa.array(_unpacked(data, "<i8")), pa.array(_unpacked(counts, "<i8"))], names=["gram", "n"])
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers compressed byte by byte: first the lowest byte of all, then the next."""
+    return zstandard.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes(), 1)
+
 
-    rows = table.where("kind = 'gram'").select("data", "counts").mapInArrow(run, "gram long, n long")
-    return rows.groupBy("gram").agg(F.sum("n").alias("n"))
+def _unpacked(data: bytes, kind) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
-def _word_counts(table: DataFrame) -> DataFrame:
-    """(chunk, number, times, first): each listed word's count in all training texts; ``first`` in one chunk only."""
+def _rows(rows: list[tuple], columns: str) -> pa.RecordBatch:
+    kinds = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
+    fields = pa.schema([(name, kinds[kind]) for name, kind in (c.split() for c in columns.split(", "))])
+    values = zip(*rows) if rows else [[]] * len(fields)
+    return pa.record_batch([pa.array(v, f.type) for v, f in zip(values, fields)], schema=fields)
+
+
+def _write_chunks(docs: DataFrame, folder: str) -> DataFrame:
+    """Store texts as numbers of their chunk's words; returns (chunk, file, tokens)."""
     def run(batches):
-        for batch in batches:
-            for chunk, data, counts in zip(*(batch[c].to_pylist() for c in ("chunk", "data", "counts"))):
-                words, n = zstandard.decompress(data).split(), _unpacked(counts, "<i8")
-                yield pa.record_batch([pa.array(np.full(len(n), chunk)), pa.array(np.arange(len(n), dtype=np.int32)),
-                                       pa.array(words, pa.binary()), pa.array(n)], names=["chunk", "number", "word", "n"])
+        chunk = TaskContext.get().partitionId() << 32
+        for batch in bounded(batches, "text", CHUNK_BYTES):
+            words = Words(batch["text"], lower=True)
+            order = np.argsort(-np.bincount(words.code, minlength=len(words.distinct)), kind="stable")
+            number = np.empty(len(order), np.uint32)
+            number[order] = np.arange(len(order))  # common words get small numbers, which pack well
+            parts = io.BytesIO()
+            np.savez(parts, hashes=words.hashes()[order], sizes=np.diff(words.offsets),
+                     codes=np.frombuffer(_packed(number[words.code]), np.uint8),
+                     ids=batch["doc_id"].fill_null(0).to_numpy(), no_id=batch["doc_id"].is_null().to_numpy(zero_copy_only=False),
+                     held_out=batch["held_out"].to_numpy(zero_copy_only=False))
+            file = f"{folder}/{chunk}-{uuid.uuid4().hex[:12]}"  # a task that runs again leaves its own files
+            with replaced_file(file) as out:
+                out.write(zstandard.compress(parts.getvalue(), 1))
+            yield pa.record_batch([pa.array([chunk]), pa.array([file]), pa.array([len(words.code) + batch.num_rows])],
+                                  names=["chunk", "file", "tokens"])
+            chunk += 1
+
+    return keep_table(docs.mapInArrow(run, "chunk long, file string, tokens long"))
+
+
+class Chunk:
+    """A stored chunk: all its texts in a row, each between a start and an end, which share a sign."""
+
+    def __init__(self, file: str):
+        store, name = open_store(file)
+        with store.open_input_stream(name, compression=None) as f:
+            held = np.load(io.BytesIO(zstandard.decompress(f.read())))
+        self.ids = pa.array(held["ids"], mask=held["no_id"])
+        self.held_out = held["held_out"]
+        self.sizes = held["sizes"] + 2
+        self.starts = spread(self.sizes)
+        self.place = np.arange(self.starts[-1]) - np.repeat(self.starts[:-1], self.sizes)
+        inner = self.place > 0
+        inner[self.starts[1:] - 1] = False
+        sign = scramble(np.array([10], np.uint64))[0]
+        self.words = np.full(len(inner), sign, np.uint64)
+        self.words[inner] = held["hashes"][_unpacked(held["codes"].tobytes(), np.uint32)]
+        self.learnt = np.repeat(~self.held_out, self.sizes) & (self.place > 0)
+
+    def runs(self, bits: int):
+        """Of each length: the distinct runs as sorted hashes, and which of them ends at each place (-1: none)."""
+        run = self.words
+        for length in range(1, CONTEXT + 2):
+            if length > 1:
+                run = scramble(np.roll(run, 1) * np.uint64(0x9E3779B97F4A7C15) + self.words)
+            whole = self.place >= length - 1
+            values, which = np.unique(run[whole] >> np.uint64(64 - _width(length, bits)), return_inverse=True)
+            index = np.full(len(run), -1, np.int32)
+            index[whole] = which
+            yield length, values, index
+
+
+def _width(length: int, bits: int) -> int:
+    return 64 if length == 1 else bits
+
+
+def _by_part(chunk: int, step: int, length: int, values: np.ndarray, counts: np.ndarray, width: int, parts: int):
+    """Cut a sorted list at the parts' borders."""
+    borders = np.array([(p << width) // parts for p in range(1, parts)], np.uint64)
+    cuts = np.concatenate([[0], np.searchsorted(values, borders), [len(values)]])
+    for part in np.flatnonzero(np.diff(cuts)).tolist():
+        a, b = cuts[part], cuts[part + 1]
+        yield chunk, step, length, part, _packed(np.diff(values[a:b], prepend=np.uint64(0))), _packed(counts[a:b])
+
+
+def _summed(lists: DataFrame, tasks: int, kind, answer) -> DataFrame:
+    """Add up equal entries of all chunks' lists; each list is answered with ``answer(totals)`` of its entries.
+
+    One answer of each part of single words also says how many words were counted, and how many different ones.
+    """
+    def run(batches):
+        for batch, number in whole_groups(batches, ["length", "part"], rows=1):
+            edges = np.append(np.flatnonzero(np.diff(number, prepend=-1)), batch.num_rows)
+            for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
+                group = batch.slice(a, b - a)
+                values = [np.cumsum(_unpacked(d, np.uint64), dtype=np.uint64) for d in group["data"].to_pylist()]
+                counts = np.concatenate([_unpacked(c, kind) for c in group["counts"].to_pylist()])
+                known, which = np.unique(np.concatenate(values), return_inverse=True)
+                totals = np.bincount(which, weights=counts, minlength=len(known))
+                ends = spread(np.array([len(v) for v in values]))
+                length, part = group["length"][0].as_py(), group["part"][0].as_py()
+                rows = [(chunk, step, length, part, answer(totals[which[i:j]]), 0, 0) for chunk, step, i, j in
+                        zip(group["chunk"].to_pylist(), group["step"].to_pylist(), ends[:-1].tolist(), ends[1:].tolist())]
+                if length == 1:
+                    rows[0] = (*rows[0][:5], int(totals.sum()), int((totals > 0).sum()))
+                yield _rows(rows, ANSWERS)
+
+    return keep_table(lists.repartition(tasks, "length", "part").sortWithinPartitions("length", "part", "chunk").mapInArrow(run, ANSWERS))
+
+
+def _with_answers(answers: DataFrame, tasks: int, use, schema: str) -> DataFrame:
+    """Call ``use(chunk number, file, answers)`` for each chunk; answers are lists of data by (step, length)."""
+    def run(batches):
+        for batch, number in whole_groups(batches, ["chunk"], rows=1):
+            edges = np.append(np.flatnonzero(np.diff(number, prepend=-1)), batch.num_rows)
+            for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
+                told: dict[tuple, list] = {}
+                group = batch.slice(a, b - a)
+                for step, length, data in zip(*(group[c].to_pylist() for c in ("step", "length", "data"))):
+                    told.setdefault((step, length), []).append(data)
+                yield use(group["chunk"][0].as_py(), told[0, 0][0].decode(), told)
+
+    return (answers.select("chunk", "step", "length", "part", "data").repartition(tasks, "chunk")
+            .sortWithinPartitions("chunk", "step", "length", "part").mapInArrow(run, schema))
 
-    rows = table.where("kind = 'words'").select("chunk", "data", "counts").mapInArrow(run, "chunk long, number int, word binary, n long")
-    same = Window.partitionBy("word")  # a word has one row per chunk at most, however common it is
-    return rows.select("chunk", "number", F.sum("n").over(same).alias("times"), (F.min("chunk").over(same) == F.col("chunk")).alias("first"))
 
+def _chances(chunk: Chunk, told: dict, bits: int, root: int):
+    """Of each context length from 0: log probability of every place, the context before it, its count, and all such contexts.
 
-def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    A place whose context is too rare, or would reach beyond the text, has context -1
+    and the probability that the shorter context gives.
+    """
+    chance = before = times = contexts = None
+    for length, values, index in chunk.runs(bits):
+        totals = np.concatenate([_unpacked(d, np.int64) for d in told[1, length]]) if (1, length) in told else np.zeros(0, np.int64)
+        seen = np.where(index >= 0, totals[index], 0) if len(totals) else np.zeros(len(index), np.int64)
+        if length == 1:
+            chance = (seen + 1) / root
+            yield np.log(chance), None, seen, None
+        else:
+            context = np.roll(before, 1)
+            b = np.roll(times, 1)
+            context[(index < 0) | (b < LEAST)] = -1
+            weight = WEIGHTS[length - 2]
+            chance = np.where(context >= 0, (seen + weight * chance) / (b + weight), chance)
+            yield np.log(chance), context, b, contexts
+        before, times, contexts = index, seen, values
+
+
+def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "text", part_words: int = PART_WORDS) -> DataFrame:
     """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score) of every row.
 
     Both models learn from the rows where ``held_out`` isn't true.  Tokens are
-    words and one end per text; ``n_known`` of them occur in training texts.
-    ``base_score`` is the word model's log10 probability, ``score`` the suffix
-    tree's.  Null and empty texts are just their end.  Repeated rows count and
-    are scored each time.
+    words, A-Z in lower case, and one end per text; ``n_known`` of them occur in
+    training texts.  ``base_score`` is the word model's log10 probability,
+    ``score`` the suffix tree's.  Null and empty texts are just their end.
+    Repeated rows count and are scored each time.  ``part_words`` is about how many
+    runs of each length one part of the tree holds.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"),
                        F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    table = _chunks(rows, shared_folder(docs.sparkSession, "texts"))
-    tree = fit_tree(keep_table(_grams(table)))
-
-    counts = keep_table(_word_counts(table))
-    learnt = counts.where("first and times > 0").agg(F.coalesce(F.sum("times"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
-    ends = table.where("kind = 'text' and not held_out").count()
-    tokens, distinct = learnt["n"] + ends, learnt["v"] + (ends > 0)
-    share = np.log10(tokens + distinct + 1)
-
-    def score(batches):
-        """Of each chunk come the word list, then the words' counts, then the texts."""
-        words, times = [], np.zeros(0, np.int64)
+    chunks = _write_chunks(rows, shared_folder(docs.sparkSession, "texts"))
+    size, tasks = chunks.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.greatest(F.count(F.lit(1)), F.lit(1))).first()
+    bits = min(64, size.bit_length() + SPARE_BITS)
+    parts = 1 + size // part_words
+
+    def list_runs(batches):
         for batch in batches:
-            steps = batch["step"].to_numpy()
-            edges = np.flatnonzero(np.diff(batch["chunk"].to_numpy() * 3 + steps, prepend=-1, append=-1))
-            for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
-                part = batch.slice(a, b - a)
-                if steps[a] == 0:
-                    words = zstandard.decompress(part["data"][0].as_py()).split()
-                    times = np.zeros(len(words), np.int64)
-                elif steps[a] == 1:
-                    times[part["number"].to_numpy()] = part["times"].to_numpy()
-                else:
-                    for few in bounded([part], "data", SLICE_BYTES // 4):
-                        yield scored(few, words, times)
-
-    def scored(part, words, times):
-        codes = [_unpacked(c, "<u4") for c in part["data"].to_pylist()]
-        size = np.array([len(c) for c in codes])
-        flat, offsets = np.concatenate(codes), spread(size)
-        sums = lambda each: np.diff(np.concatenate([[0], np.cumsum(each)])[offsets])
-        texts = [b" ".join([words[i] for i in c.tolist()]) for c in codes]
+            for number, file in zip(batch["chunk"].to_pylist(), batch["file"].to_pylist()):
+                chunk = Chunk(file)
+                for length, values, index in chunk.runs(bits):
+                    counts = np.bincount(index[chunk.learnt & (index >= 0)], minlength=len(values))
+                    yield _rows(list(_by_part(number, 1, length, values, counts, _width(length, bits), parts)), LISTS)
+
+    totals = _summed(chunks.repartition(tasks, "chunk").mapInArrow(list_runs, LISTS), parts, np.int64,
+                     lambda t: _packed(t.astype(np.int64)))
+    tokens, distinct = totals.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("total", "known"))).first()
+    root = tokens + distinct + 1
+    files = chunks.select("chunk", F.lit(0).alias("step"), F.lit(0).alias("length"), F.lit(0).alias("part"),
+                          F.col("file").cast("binary").alias("data"), F.lit(0).alias("total"), F.lit(0).alias("known"))
+
+    def diverge(number, file, told):
+        """Each context's share of its divergence from the shorter one, over this chunk's training texts."""
+        chunk, out = Chunk(file), []
+        shorter = None
+        for length, (log, context, times, values) in enumerate(_chances(chunk, told, bits, root)):
+            if length:
+                at = np.flatnonzero((context >= 0) & chunk.learnt)
+                gain = np.bincount(context[at], weights=(log[at] - shorter[at]) / times[at], minlength=len(values))
+                asked = np.zeros(len(values), bool)
+                asked[context[context >= 0]] = True
+                out += _by_part(number, 2, length, values[asked], gain[asked].astype(np.float32), _width(length, bits), parts)
+            shorter = log
+        return _rows(out, LISTS)
+
+    states = _summed(_with_answers(files.union(totals), tasks, diverge, LISTS), parts, np.float32,
+                     lambda t: (t >= DIVERGENCE).astype(np.uint8).tobytes())
+
+    def score(number, file, told):
+        chunk = Chunk(file)
+        best = None
+        for length, (log, context, times, _) in enumerate(_chances(chunk, told, bits, root)):
+            if not length:
+                base, known, best = log, times > 0, log
+            elif (2, length) in told:
+                state = np.zeros(int(context.max()) + 1, bool)
+                state[np.unique(context[context >= 0])] = np.frombuffer(b"".join(told[2, length]), np.uint8) > 0
+                best = np.where((context >= 0) & state[context], log, best)
+        sums = lambda each: np.add.reduceat(np.where(chunk.place > 0, each, 0), chunk.starts[:-1])
         return pa.record_batch([
-            part["doc_id"], part["held_out"], pa.array(size + 1), pa.array(sums(times[flat] > 0) + (ends > 0)),
-            pa.array(np.full(len(size), tokens)),
-            pa.array(sums(np.log10(times[flat] + 1)) + np.log10(ends + 1) - share * (size + 1)),
-            pa.array(tree.score(*joined_texts(texts))),
+            chunk.ids, pa.array(chunk.held_out), pa.array(chunk.sizes - 1), pa.array(sums(known.astype(np.int64))),
+            pa.array(np.full(len(chunk.sizes), tokens)), pa.array(sums(base) / np.log(10)), pa.array(sums(best) / np.log(10)),
         ], names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    none = lambda kind, name: F.lit(None).cast(kind).alias(name)
-    step = F.when(F.col("kind") == "words", 0).otherwise(2).alias("step")
-    stored = table.where("kind <> 'gram'").select("chunk", step, none("int", "number"), none("long", "times"), "doc_id", "held_out", "data")
-    counted = counts.select("chunk", F.lit(1).alias("step"), "number", "times", none("long", "doc_id"), none("boolean", "held_out"), none("binary", "data"))
-    return (stored.union(counted).repartition("chunk").sortWithinPartitions("chunk", "step")
-            .mapInArrow(score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"))
+    return _with_answers(files.union(totals).union(states), tasks, score,
+                         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
