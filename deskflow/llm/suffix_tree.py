@@ -38,7 +38,7 @@ from deskflow.llm.words import Words, scramble
 CONTEXT = 3
 LEAST = 2
 DIVERGENCE = 0.01  # nats
-WEIGHTS = (100.0, 10.0, 3.0)  # how many observations the shorter context counts for, by length
+WEIGHTS = (1000.0, 30.0, 2.0)  # how many observations the shorter context counts for, by length
 SPARE_BITS = 12
 CHUNK_BYTES = 8 << 20
 PART_WORDS = 2 << 20
@@ -175,7 +175,7 @@ def _with_answers(answers: DataFrame, tasks: int, use, schema: str) -> DataFrame
             .sortWithinPartitions("chunk", "step", "length", "part").mapInArrow(run, schema))
 
 
-def _chances(chunk: Chunk, told: dict, bits: int, root: int):
+def _chances(chunk: Chunk, told: dict, bits: int, root: int, weights: tuple):
     """Of each context length from 0: log probability of every place, the context before it, its count, and all such contexts.
 
     A place whose context is too rare, or would reach beyond the text, has context -1
@@ -192,13 +192,14 @@ def _chances(chunk: Chunk, told: dict, bits: int, root: int):
             context = np.roll(before, 1)
             b = np.roll(times, 1)
             context[(index < 0) | (b < LEAST)] = -1
-            weight = WEIGHTS[length - 2]
+            weight = weights[length - 2]
             chance = np.where(context >= 0, (seen + weight * chance) / (b + weight), chance)
             yield np.log(chance), context, b, contexts
         before, times, contexts = index, seen, values
 
 
-def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "text", part_words: int = PART_WORDS) -> DataFrame:
+def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "text", part_words: int = PART_WORDS,
+                weights: tuple = WEIGHTS) -> DataFrame:
     """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score) of every row.
 
     Both models learn from the rows where ``held_out`` isn't true.  Tokens are
@@ -206,7 +207,8 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
     training texts.  ``base_score`` is the word model's log10 probability,
     ``score`` the suffix tree's.  Null and empty texts are just their end.
     Repeated rows count and are scored each time.  ``part_words`` is about how many
-    runs of each length one part of the tree holds.
+    runs of each length one part of the tree holds.  ``weights`` says, for contexts of
+    1, 2, ... words, how many observations the next shorter context counts for.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"),
                        F.coalesce(held_out, F.lit(False)).alias("held_out"))
@@ -234,7 +236,7 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
         """Each context's share of its divergence from the shorter one, over this chunk's training texts."""
         chunk, out = Chunk(file), []
         shorter = None
-        for length, (log, context, times, values) in enumerate(_chances(chunk, told, bits, root)):
+        for length, (log, context, times, values) in enumerate(_chances(chunk, told, bits, root, weights)):
             if length:
                 at = np.flatnonzero((context >= 0) & chunk.learnt)
                 gain = np.bincount(context[at], weights=(log[at] - shorter[at]) / times[at], minlength=len(values))
@@ -250,7 +252,7 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
     def score(number, file, told):
         chunk = Chunk(file)
         best = None
-        for length, (log, context, times, _) in enumerate(_chances(chunk, told, bits, root)):
+        for length, (log, context, times, _) in enumerate(_chances(chunk, told, bits, root, weights)):
             if not length:
                 base, known, best = log, times > 0, log
             elif (2, length) in told:
