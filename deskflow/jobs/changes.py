@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 from deskflow.sinks import write_table
 from deskflow.sources.tables import AS_OF, Source, Tables
 
-AUDIT_COLUMNS = "table_name string, row_id bigint, change string, old_value string, new_value string, " \
-                "member_id bigint"
-
 
 def _diff(before: DataFrame, after: DataFrame, key: str, col: str) -> DataFrame:
     """Rows in both snapshots whose ``col`` differs."""
@@ -69,10 +66,15 @@ def later_state(t: Tables) -> dict[str, DataFrame]:
             "access_log": rows("access_id", "member_id", "exited_at"), "invoices": t.invoices}
 
 
-def audit_change_log(spark: SparkSession, source: str, after: Source | None = None, out: str | None = None) -> DataFrame:
-    """Audit rows between the tables in ``source`` and a later snapshot, by default the table ``states_next``."""
+def audit_change_log(spark: SparkSession, source: str, after: Source | None = None, out: str | None = None,
+                     actor: str | None = None) -> DataFrame:
+    """Audit rows between the tables in ``source`` and a later snapshot, by default the table ``states_next``.
+
+    ``changed_by`` is the ``actor`` given, by default the user who runs the session.
+    """
     before = Tables(spark, source)
     rows = audit_rows(before, Tables.of(spark, later_state(before) if after is None else after))
+    rows = rows.withColumn("changed_by", F.current_user() if actor is None else F.lit(actor))
     if out:
         write_table(rows, out, "audit_log")
     return rows

@@ -416,13 +416,14 @@ WHERE EXISTS (SELECT 1 FROM ms WHERE ms.member_id = m.member_id AND ms.status =
 """
 
 
-def member_measures(spark: SparkSession, source: Source, as_of=AS_OF) -> DataFrame:
+def member_measures(spark: SparkSession, source: Source, as_of=AS_OF, booking_status: str | None = None) -> DataFrame:
     """One row per member with the per-member measures used across the business.
 
     in_force / days_left (membership in force today), renewals, bookings,
     open_balance and in_debt (open invoices), last_entry and inside (access
     log).  Each measure is one grouped aggregate keyed by member_id; all are
-    left-joined to members on the same key.
+    left-joined to members on the same key.  ``booking_status`` counts bookings
+    of one status only; None counts all.
     """
     t = Tables.of(spark, source)
     today = today_col(as_of)
@@ -430,7 +431,8 @@ def member_measures(spark: SparkSession, source: Source, as_of=AS_OF) -> DataFra
              .agg(F.max("eff_end").alias("end")))
     force = force.select("member_id", F.lit(True).alias("in_force"),
                          F.datediff("end", today).cast("int").alias("days_left"))
-    bookings = t.bookings.groupBy("member_id").agg(F.count(F.lit(1)).alias("bookings"))
+    counted = t.bookings if booking_status is None else t.bookings.where(F.col("status") == booking_status)
+    bookings = counted.groupBy("member_id").agg(F.count(F.lit(1)).alias("bookings"))
     open_inv = (t.invoices.where(F.col("status").isin(*OPEN_INVOICE)).groupBy("member_id")
                 .agg(F.sum("balance").alias("open_balance"), F.max(F.col("due_on") < today).alias("in_debt")))
     access = (t.access_log.where((F.col("result") == "Allowed") & F.col("member_id").isNotNull())

@@ -7,7 +7,7 @@ from deskflow.jobs.enrollment import UPLOADS, bulk_employee_enrollment
 from deskflow.jobs.membership_jobs import register_memberships
 from deskflow.jobs.quality import delete_planner, duplicate_key_check
 from deskflow.plans.bookings import member_bookings_by_status
-from deskflow.plans.members import member_directory
+from deskflow.plans.members import member_directory, member_measures
 from deskflow.sources.schema import struct_of
 from deskflow.sources.tables import Tables
 from tests.conftest import data_dir
@@ -64,11 +64,20 @@ def test_each_kind_of_audit_row(spark):
     kinds = {"plan changed", "booking cancelled", "payment cancelled", "exit recorded"}
     assert {(r.change, r.member_id) for r in audit_rows(before, after).collect()} == {(k, 3) for k in kinds}
     assert audit_rows(after, after).count() == 0
-    given = {r.change for r in audit_change_log(spark, data_dir("sf0.01")).collect()}
-    assert given == kinds
+    given = audit_change_log(spark, data_dir("sf0.01"), actor="night shift").select("change", "changed_by").distinct().collect()
+    assert {tuple(r) for r in given} == {(k, "night shift") for k in kinds}
+    assert audit_change_log(spark, data_dir("sf0.001")).where("changed_by = current_user()").count() > 0
     assert membership_state_from_invoices(spark, data_dir("sf0.01")).count() > 0
 
 
+def test_bookings_of_a_member_with_one_status(spark):
+    source = {n: frame(spark, n) for n in ("memberships", "plan_types", "invoices", "access_log")} | {
+        "members": frame(spark, "members", {"member_id": 1}, {"member_id": 2}),
+        "bookings": frame(spark, "bookings", *[{"booking_id": i, "member_id": 1, "status": s} for i, s in enumerate(["Pending", "Pending", "Cancelled", None])])}
+    counts = lambda status: {r.member_id: r.bookings for r in member_measures(spark, source, booking_status=status).collect()}
+    assert counts(None) == {1: 4, 2: 0} and counts("Pending") == {1: 2, 2: 0} and counts("No show") == {1: 0, 2: 0}
+
+
 def test_delete_rules(spark):
     ahead = dt.datetime(2026, 7, 1, 9)
     source = {n: frame(spark, n) for n in ("companies", "service_orders", "access_log", "plan_types")} | {
