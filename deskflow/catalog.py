@@ -19,6 +19,7 @@ MODULES = (
     "deskflow.plans.members",
     "deskflow.plans.bookings",
     "deskflow.plans.billing",
+    "deskflow.plans.presence",
     "deskflow.jobs.access_jobs",
     "deskflow.jobs.membership_jobs",
     "deskflow.jobs.booking_jobs",

@@ -110,6 +110,7 @@ OUTPUT_COLUMNS: dict[str, str] = {
     "paying_members_never_entered": "member_id bigint, first_name string, last_name string",
     "payment_reminders": "invoice_id bigint, member_id bigint, invoice_number string, balance decimal(10,2), recipient string, message string, created_at timestamp_ntz",
     "payments_by_method": "payment_id bigint, invoice_number string, amount decimal(10,2), paid_at timestamp_ntz",
+    "peak_presence": "day date, peak bigint, peak_at timestamp_ntz",
     "premium_members_with_upcoming_bookings": "member_id bigint, first_name string, last_name string",
     "purge_old_access_log": "access_id bigint, entered_at timestamp_ntz",
     "purge_old_no_shows": "booking_id bigint, member_id bigint, end_at timestamp_ntz",
@@ -126,7 +127,9 @@ OUTPUT_COLUMNS: dict[str, str] = {
     "scan_decisions_stream": "scan_id bigint, presented_code string, scanned_at timestamp_ntz, member_id bigint, allowed boolean, reason string",
     "service_income": "income decimal(20,2)",
     "single_method_payers": "member_id bigint, first_name string, last_name string, method string",
+    "space_attendance": "space_id bigint, bookings bigint, attended bigint, booked_hours decimal(20,2), attended_hours decimal(20,2)",
     "space_hours_last_month": "space_id bigint, space_name string, bookings bigint, hours decimal(20,1)",
+    "space_occupancy_rate": "space_id bigint, month date, open_hours decimal(10,2), booked_hours decimal(10,2), rate decimal(5,2)",
     "space_type_share": "space_type string, bookings bigint, pct decimal(10,2)",
     "suspend_delinquent_memberships": "membership_id bigint, member_id bigint, new_status string",
     "suspended_members": "member_id bigint, first_name string, last_name string",
