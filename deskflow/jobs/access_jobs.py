@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from deskflow.functions.columns import months_before, once, time_of_day
 from deskflow.plans.access import absent_active_members_week
-from deskflow.sinks import notifications, post_notifications, write_table
+from deskflow.sinks import notifications, post_notifications, settled, write_table
 from deskflow.sources.tables import AS_OF, Source, Tables, as_of_value, now_col
 
 
@@ -36,6 +36,7 @@ def purge_old_access_log(spark: SparkSession, source: Source, as_of=AS_OF, keep_
     cutoff = months_before(as_of, keep_months)
     purged = once(t.access_log.where(F.col("entered_at") < cutoff).select("access_id", "entered_at"), "access_id")
     if out:
+        purged = settled(purged)
         kept = once(t.access_log.where(F.col("entered_at") >= cutoff), "access_id")
         write_table(kept, out, "access_log")
     return purged
@@ -214,6 +215,8 @@ def sync_last_access(spark: SparkSession, source: Source, out: str | None = None
     t = Tables.of(spark, source)
     computed = (t.access_log.where((F.col("result") == "Allowed") & F.col("member_id").isNotNull())
                 .groupBy("member_id").agg(F.max("entered_at").alias("computed")))
+    if out:
+        computed = settled(computed)
     m = t.members.join(computed, "member_id", "left")
     report = m.where(~F.col("last_access_at").eqNullSafe(F.col("computed"))).select(
         "member_id", F.col("last_access_at").alias("stored"), "computed")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from deskflow.functions.columns import money, months_before
 from deskflow.functions.measures import debtors, paid_payments, paid_per_invoice
 from deskflow.operators.numbering import format_number, highest_number
-from deskflow.sinks import notifications, post_notifications, write_table
+from deskflow.sinks import notifications, post_notifications, settled, write_table
 from deskflow.sources.schema import OPEN_INVOICE
 from deskflow.sources.tables import AS_OF, Source, Tables, as_of_value, now_col, today_col
 
@@ -61,6 +61,7 @@ def apply_late_fees(spark: SparkSession, source: Source, as_of=AS_OF, out: str |
                       money(F.col("balance") + F.col("fee")).alias("new_balance"),
                       F.lit("Overdue").alias("new_status")))
     if out:
+        report = settled(report)
         base = _line_id_base(t.invoices)
         line = F.struct((F.lit(base) + F.col("invoice_id")).cast("bigint").alias("line_id"),
                         F.lit("Late payment surcharge").alias("concept"), F.lit("Surcharge").alias("concept_type"),
@@ -92,6 +93,7 @@ def block_delinquent_services(spark: SparkSession, source: Source, as_of=AS_OF,
     report = (t.service_orders.where(F.col("status") == "Active").join(debtors(t, as_of), "member_id", "left_semi")
               .select("order_id", "member_id", F.lit("Blocked").alias("new_status")))
     if out:
+        report = settled(report)
         write_table(_merge(t.service_orders, report.select("order_id", F.col("new_status").alias("status")),
                            "order_id", ["status"]), out, "service_orders")
     return report
@@ -114,6 +116,7 @@ def payment_reminders(spark: SparkSession, source: Source, as_of=AS_OF, out: str
                                       F.col("balance").cast("string")).alias("message"),
                       now_col(as_of).alias("created_at"))
     if out:
+        report = settled(report)
         post_notifications(spark, notifications(report, "payment_reminder", "invoice_id", "User",
                                                 F.lit("Payment reminder"), F.col("message"), F.col("created_at")),
                            out)
@@ -209,6 +212,7 @@ def invoice_balances(spark: SparkSession, source: Source, out: str | None = None
                            ((F.col("balance") != F.col("old_balance")) | (F.col("new_status") != F.col("old_status")))
                            .alias("changed"))
     if out:
+        report = settled(report)
         changes = report.where("changed").select("invoice_id", "balance", F.col("new_status").alias("status"))
         write_table(_merge(t.invoices, changes, "invoice_id", ["balance", "status"]), out, "invoices")
     return report
@@ -240,6 +244,7 @@ def invoices_without_lines(spark: SparkSession, source: Source, out: str | None
     report = empty.select("invoice_id", concept_type.alias("concept_type"), ref_id.cast("bigint").alias("ref_id"),
                           F.lit(1).alias("quantity"), F.col("subtotal").alias("amount"))
     if out:
+        report = settled(report)
         base = _line_id_base(t.invoices)
         line = F.struct((F.lit(base) + F.col("invoice_id")).cast("bigint").alias("line_id"),
                         F.col("concept_type").alias("concept"), F.col("concept_type"), F.col("ref_id"),

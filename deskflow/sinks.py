@@ -17,6 +17,11 @@ NOTIFICATION_COLUMNS = "kind string, ref_id bigint, member_id bigint, recipient
                        "message string, created_at timestamp_ntz"
 
 
+def settled(rows: DataFrame) -> DataFrame:
+    """What a job has found, worked out once for all that it writes and returns."""
+    return rows.checkpoint(eager=True)
+
+
 def write_table(df: DataFrame, folder: str, name: str) -> str:
     """Write (replace) a table in an output folder."""
     path = f"{folder.rstrip('/')}/{name}.parquet"

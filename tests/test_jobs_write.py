@@ -119,3 +119,13 @@ def test_new_invoice_numbers_never_collide(spark, src):
     existing = spark.read.parquet(f"{src}/invoices.parquet").select("invoice_number")
     assert new.count() == new.distinct().count()
     assert new.join(existing, "invoice_number").count() == 0
+
+
+def test_all_cancellations_are_logged_alike(spark, scratch, src):
+    """Cancelled on request, by release or because the member left: who and when is known each time."""
+    cancelled = booking_jobs.cancel_bookings_with_refund(spark, src, out=scratch).where("accepted").count()
+    cancelled += booking_jobs.release_unconfirmed_bookings(spark, [scratch, src], out=f"{scratch}/next").count()
+    logs = [spark.read.parquet(f"{folder}/cancellation_log.parquet") for folder in (scratch, f"{scratch}/next")]
+    assert logs[0].schema == logs[1].schema
+    log = logs[0].union(logs[1])
+    assert log.count() == cancelled > 0 and log.where("member_id is null or logged_at is null").count() == 0
