@@ -30,15 +30,18 @@ def audit_rows(before: Tables, after: Tables) -> DataFrame:
     """Audit rows: plan changes, booking cancellations, cancelled payments, exit notices."""
     plans = _diff(before.memberships, after.memberships, "membership_id", "plan_type_id").where(
         F.col("old_value").isNotNull() & F.col("new_value").isNotNull())
-    bookings = _diff(before.bookings, after.bookings, "booking_id", "status").where(
-        F.col("new_value") == "Cancelled")
+    # A task holds its share of the cancelled bookings, and of the visits that were open, and looks the other snapshot's rows
+    # up in it, so it neither groups nor sorts whole tables.
+    cancelled = after.bookings.where(F.col("status") == "Cancelled").hint("shuffle_hash")
+    bookings = _diff(before.bookings, cancelled, "booking_id", "status")
     pay_b = before.payments.dropDuplicates(["payment_id"]).join(
         before.invoices.select("invoice_id", "member_id"), "invoice_id", "left")
     pay_a = after.payments.dropDuplicates(["payment_id"]).join(
         after.invoices.select("invoice_id", "member_id"), "invoice_id", "left")
     payments = _diff(pay_b, pay_a, "payment_id", "status").where(F.col("new_value") == "Cancelled")
-    exits = _diff(before.access_log.dropDuplicates(["access_id"]), after.access_log.dropDuplicates(["access_id"]),
-                  "access_id", "exited_at").where(F.col("old_value").isNull() & F.col("new_value").isNotNull())
+    was_open = before.access_log.where(F.col("exited_at").isNull()).hint("shuffle_hash")
+    closed = after.access_log.where(F.col("exited_at").isNotNull())
+    exits = _diff(was_open, closed, "access_id", "exited_at").dropDuplicates(["row_id"])  # the log may hold a row twice
     parts = [
         plans.select(F.lit("memberships").alias("table_name"), "row_id", F.lit("plan changed").alias("change"),
                      "old_value", "new_value", "member_id"),
@@ -57,12 +60,12 @@ STATES_NEXT = ("entry_id bigint, membership_id bigint, booking_id bigint, paymen
 
 
 def later_state(t: Tables) -> dict[str, DataFrame]:
-    """The later snapshot in ``states_next``, as one frame per table."""
+    """The later snapshot in ``states_next``, as one frame per table; as in the access log itself, its rows may come twice."""
     entries = t.spark.read.schema(STATES_NEXT).parquet(t.path("states_next"))
-    rows = lambda key, *cols: entries.where(F.col(key).isNotNull()).select(key, *cols).distinct()
-    payments = rows("payment_id", "status").join(t.payments.select("payment_id", "invoice_id").distinct(), "payment_id", "left")
-    return {"memberships": rows("membership_id", "member_id", "plan_type_id", "status"),
-            "bookings": rows("booking_id", "member_id", "status", "cancel_reason"), "payments": payments,
+    rows = lambda key, *cols: entries.where(F.col(key).isNotNull()).select(key, *cols)
+    payments = rows("payment_id", "status").distinct().join(t.payments.select("payment_id", "invoice_id").distinct(), "payment_id", "left")
+    return {"memberships": rows("membership_id", "member_id", "plan_type_id", "status").distinct(),
+            "bookings": rows("booking_id", "member_id", "status", "cancel_reason").distinct(), "payments": payments,
             "access_log": rows("access_id", "member_id", "exited_at"), "invoices": t.invoices}
 
 

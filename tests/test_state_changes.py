@@ -70,6 +70,20 @@ def test_each_kind_of_audit_row(spark):
     assert membership_state_from_invoices(spark, data_dir("sf0.01")).count() > 0
 
 
+def test_exits_come_from_visits_that_were_open(spark, scratch, capsys):
+    at = dt.datetime(2026, 6, 1, 9)
+    tables = ("memberships", "bookings", "payments", "invoices")
+    for state, left in {"before": [None, None, None, at, at], "after": [at, at, None, at, None]}.items():
+        visits = [{"access_id": i, "member_id": 3, "exited_at": x} for i, x in zip([1, 1, 2, 3, 4], left)]  # the first comes twice
+        for table, rows in ({t: [] for t in tables} | {"access_log": visits}).items():
+            frame(spark, table, *rows).write.parquet(f"{scratch}/{state}/{table}.parquet")
+    rows = audit_rows(Tables(spark, f"{scratch}/before"), Tables(spark, f"{scratch}/after"))
+    rows.explain("formatted")  # other visits are left out where the logs are read, not after all have been grouped and sorted
+    read = [line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line and "exited_at" in line]
+    assert len(read) == 2 and "IsNull(exited_at)" in read[0] and "IsNotNull(exited_at)" in read[1]
+    assert [(r.change, r.row_id, r.old_value, r.new_value) for r in rows.collect()] == [("exit recorded", 1, None, str(at))]
+
+
 def test_bookings_of_a_member_with_one_status(spark):
     source = {n: frame(spark, n) for n in ("memberships", "plan_types", "invoices", "access_log")} | {
         "members": frame(spark, "members", {"member_id": 1}, {"member_id": 2}),
