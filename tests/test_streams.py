@@ -28,6 +28,7 @@ def forget_last_commit(root):
 def test_feed_in_pieces(spark, scratch, name):
     source, folder, root = data_dir("sf0.001"), f"{scratch}/tables", f"{scratch}/stream"
     shutil.copytree(source, folder, ignore=lambda _, names: [f"{t}.parquet" for t in STREAMS[name]])
+    os.chmod(folder, 0o755)  # the copy of a read-only folder is read-only too
     feed = {t: pq.read_table(f"{source}/{t}.parquet") for t in STREAMS[name]}
     for turn in range(3):
         for table, rows in feed.items():
