space_attendance: cut visits at midnight and shuffle them once

Symptom: space_attendance wrote and read 308 MB of shuffle for 0.05 GB of tables.
Evidence: Each visit was cut into a piece per hour before it was shuffled, 7.1 million pieces for 1.8 million visits, and the pieces were shuffled twice (122 and 106 MB): once to drop equal starts, once to put them in order.
Fix: Visits and bookings are cut only at midnight, and covered time is found in one pass over a member's day, which also joins touching visits, so a shared account has few pieces to compare with its bookings.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 706 -> 390 s, shuffle 3.85 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 22 -> 8 s, peak JVM execution memory of a task 906 -> 260 MB; at 6 GB of input CPU 3340 -> 1139 s, shuffle 24.29 -> 6.67 GB, spill 10.23 -> 0.00 GB, read 2.60 -> 2.60 GB, longest task 45 -> 11 s, peak JVM execution memory of a task 1611 -> 436 MB; with hot keys, at 1 GB of input CPU 662 -> 396 s, shuffle 3.54 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 839 -> 260 MB.

@@ -1,7 +1,7 @@
 """Time that is covered by at least one of many intervals, without comparing intervals with each other.
 
-Intervals are cut at full hours, and only pieces of the same key and hour are put in
-order.  A key that holds a third of all intervals is thereby spread over its hours.
+Intervals are cut at full hours or days, and only pieces of the same key and hour or day
+are put in order.  A key that holds a third of all intervals is thereby spread over time.
 """
 
 from __future__ import annotations
@@ -27,23 +27,33 @@ def day_of(micros: str) -> Column:
     return F.date_from_unix_date(((F.col(micros) - F.pmod(F.col(micros), F.lit(DAY))) / DAY).cast("int"))
 
 
-def by_hour(df: DataFrame) -> DataFrame:
-    """Intervals ``start`` up to ``stop`` in microseconds cut at full hours; ``hour`` is where the piece's hour begins.
+def by_hour(df: DataFrame, every: int = 1) -> DataFrame:
+    """Intervals ``start`` up to ``stop`` in microseconds cut at full hours, or with ``every=24`` only at midnight.
 
-    Intervals without length, or with an open end, have no pieces.
+    ``hour`` is the last such cut at or before the piece.  Intervals without
+    length, or with an open end, have no pieces.
     """
-    full = lambda at: at - F.pmod(at, F.lit(HOUR))
+    step = every * HOUR
+    full = lambda at: at - F.pmod(at, F.lit(step))
     start, stop, hour = F.col("start"), F.col("stop"), F.col("hour")
-    cut = df.where(stop > start).withColumn("hour", F.explode(F.sequence(full(start), full(stop - 1), F.lit(HOUR))))
-    return cut.withColumns({"start": F.greatest(start, hour), "stop": F.least(stop, hour + HOUR)})
+    cut = df.where(stop > start).withColumn("hour", F.explode(F.sequence(full(start), full(stop - 1), F.lit(step))))
+    return cut.withColumns({"start": F.greatest(start, hour), "stop": F.least(stop, hour + step)})
 
 
-def covered(df: DataFrame, key: str) -> DataFrame:
-    """The time that any interval of a key covers, as pieces (key, hour, start, stop) that don't overlap."""
-    longest = by_hour(df.select(key, "start", "stop")).groupBy(key, "hour", "start").agg(F.max("stop").alias("stop"))
-    before = Window.partitionBy(key, "hour").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    return (longest.withColumn("start", F.greatest("start", F.max("stop").over(before)))
-            .where(F.col("stop") > F.col("start")))
+def covered(df: DataFrame, key: str, every: int = 1) -> DataFrame:
+    """The time that any interval of a key covers, cut as by ``by_hour``: pieces (key, hour, start, stop) with gaps between them.
+
+    Intervals that overlap or touch become one piece, so a key with many
+    intervals at the same time has few pieces.
+    """
+    # A piece begins after all earlier intervals have stopped, and ends where the next interval begins later.
+    in_order = Window.partitionBy(key, "hour").orderBy("start")
+    seen = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.when(F.col("seen").isNull() | (F.col("start") > F.col("seen")), F.col("start"))
+    return (by_hour(df.select(key, "start", "stop"), every)
+            .withColumns({"seen": seen, "next": F.lead("start").over(in_order)})
+            .select(key, "hour", F.max(begins).over(in_order).alias("start"), F.greatest("stop", "seen").alias("stop"), "next")
+            .where(F.col("next").isNull() | (F.col("next") > F.col("stop"))).drop("next"))
 
 
 def hours(micros: Column, type: str) -> Column:

@@ -60,9 +60,9 @@ def space_attendance(spark: SparkSession, source: Source, as_of=AS_OF) -> DataFr
     t = Tables.of(spark, source)
     held = _held(t).where(F.col("end_at") <= now_col(as_of)).select(
         "booking_id", "space_id", "member_id", clock_micros("start_at").alias("start"), clock_micros("end_at").alias("stop"))
-    inside = covered(_visits(t), "member_id").select("member_id", "hour", F.col("start").alias("came"), F.col("stop").alias("went"))
+    inside = covered(_visits(t), "member_id", every=24).select("member_id", "hour", F.col("start").alias("came"), F.col("stop").alias("went"))
     both = F.least("stop", "went") - F.greatest("start", "came")
-    attended = (by_hour(held).join(inside, ["member_id", "hour"]).where(both > 0)
+    attended = (by_hour(held, every=24).join(inside, ["member_id", "hour"]).where(both > 0)
                 .groupBy("space_id", "booking_id").agg(F.sum(both).alias("time"))
                 .groupBy("space_id").agg(F.count(F.lit(1)).alias("attended"), F.sum("time").alias("attended_time")))
     booked = held.groupBy("space_id").agg(F.count(F.lit(1)).alias("bookings"), F.sum(F.col("stop") - F.col("start")).alias("booked_time"))

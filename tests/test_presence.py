@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from deskflow.operators.coverage import DAY, HOUR, covered
 from deskflow.plans.presence import peak_presence, space_attendance, space_occupancy_rate
 from tests.test_state_changes import frame
 
@@ -51,6 +52,26 @@ def test_attendance_counts_time_once(spark):
                     3: (0, 0, Decimal("0.00"), Decimal("0.00"))}
 
 
+def test_attendance_past_midnight(spark):
+    held = bookings(spark, (1, 7, AT(1, 22), AT(3, 2), "Completed"), (1, None, AT(1, 22), AT(3, 2), "Completed"), (1, 8, AT(2, 9), AT(2, 10), "Completed"))
+    log = visits(spark, (1, 7, AT(1, 23), AT(2, 1), "Allowed"), (1, 7, AT(1, 23), AT(2, 1), "Allowed"),  # delivered twice
+                 (2, 7, AT(2, 1), AT(2, 3), "Allowed"), (3, 7, AT(2, 23), None, "Allowed"), (4, None, AT(1, 23), AT(2, 10), "Allowed"))
+    rows = space_attendance(spark, {"bookings": held, "access_log": log, "spaces": spaces(spark, [])}).collect()
+    assert [tuple(r) for r in rows] == [(1, 3, 1, Decimal("57.00"), Decimal("5.00"))]
+
+
+def test_covered_time_is_one_piece_until_a_gap(spark, capsys):
+    times = spark.createDataFrame([(1, 0, 5), (1, 0, 5), (1, 0, 2), (1, 3, 7), (1, 7, 9), (1, 8, 8), (1, 9, None), (1, 11, 12),
+                                   (2, DAY - HOUR - 1, DAY + 1), (None, 2, 3)], "k int, start long, stop long")
+    by_day = covered(times, "k", every=24)
+    by_day.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1  # intervals are shuffled once
+    rows = [tuple(r) for r in by_day.collect()]
+    assert len(rows) == 5
+    assert set(rows) == {(1, 0, 0, 9), (1, 0, 11, 12), (2, 0, DAY - HOUR - 1, DAY), (2, DAY, DAY, DAY + 1), (None, 0, 2, 3)}
+    assert covered(times, "k").count() == 6
+
+
 def test_occupancy_within_opening_hours(spark):
     monday = [(2, "08:00:00", "12:00:00"), (2, "10:00:00", "18:00:00"), (3, "09:00:00", "09:00:00"), (None, "08:00:00", "20:00:00"), (4, None, "20:00:00")]
     held = bookings(spark, (1, 7, AT(1, 7), AT(1, 9), "Completed"), (1, 7, AT(1, 8, 30), AT(1, 9, 30), "Confirmed"),
