@@ -1,6 +1,7 @@
 """Presence and use of spaces on small made-up rows: nights, open visits, overlaps, and hours outside opening time."""
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
@@ -39,6 +40,22 @@ def test_peak_presence(spark):
     assert rows == {1: (2, AT(1, 10, 45, 0, 5)), 2: (2, AT(2, 23)), 3: (2, AT(3)), 4: (1, AT(4)), 5: (2, AT(5, 13))}
 
 
+def test_peak_equals_a_count_at_every_moment(spark, capsys):
+    """Many visits that begin and end together, at midnight and on quarters of an hour too."""
+    draw = random.Random(7)
+    times = [(AT(1) + dt.timedelta(minutes=5 * draw.randrange(3 * 288)), draw.choice([0, 5, 15, 60, 240, 1500])) for _ in range(400)]
+    times = [(start, start + dt.timedelta(minutes=m)) for start, m in times]
+    report = peak_presence(spark, {"access_log": visits(spark, *[(i, None, *t, "Allowed") for i, t in enumerate(times)] * 2)})
+    report.explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out  # only moments near the peak are grouped and put in order
+    inside = {}
+    for at in {AT(day) for day in range(1, 7)} | {start for start, _ in times}:
+        n = sum(start <= at < stop for start, stop in times)
+        if n:
+            inside.setdefault(at.date(), []).append((-n, at))
+    assert {r["day"]: (-r["peak"], r["peak_at"]) for r in report.collect()} == {day: min(n) for day, n in inside.items()}
+
+
 def test_attendance_counts_time_once(spark):
     held = bookings(spark, (1, 7, AT(1, 9), AT(1, 12), "Completed"), (1, 7, AT(1, 11), AT(1, 13), "Confirmed"),
                     (1, 8, AT(1, 9), AT(1, 10), "Completed"), (1, 7, AT(1, 9), AT(1, 10), "Cancelled"),
