space_occupancy_rate: shuffle bookings by day and total open and booked time together

Symptom: space_occupancy_rate wrote and read 52 MB of shuffle for 0.01 GB of bookings.
Evidence: Bookings were cut into a row per hour, 1.2 million rows for 0.5 million bookings, and these were shuffled twice (22 and 26 MB). Since covered time is found in one pass it was 24 MB, nearly all of it those hourly rows. The last stage held the most memory, as it joined open and booked time one after the other.
Fix: Bookings and opening hours are cut only at midnight and compared by day of the week. Open and booked time are added up in one grouping per space and month, so the list of months is joined once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 268 -> 218 s, shuffle 0.60 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 243 -> 124 MB; at 6 GB of input CPU 749 -> 404 s, shuffle 3.80 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 705 -> 352 MB; with hot keys, at 1 GB of input CPU 267 -> 227 s, shuffle 0.52 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 243 -> 124 MB.

@@ -105,14 +105,15 @@ def space_occupancy_rate(spark: SparkSession, source: Source) -> DataFrame:
     """Opening time of each space per month, and how much of it was booked.
 
     Opening hours are laid out on one week; booked time is compared with the
-    same hour of that week, so no calendar of all spaces is built.
+    same day of that week, so no calendar of all spaces is built.
     """
     t = Tables.of(spark, source)
     held = _held(t)
     day_time = lambda text: sum(F.split(text, ":")[i].cast("long") * s for i, s in enumerate((3600, 60, 1))) * SECOND
     opening = t.spaces.select("space_id", F.explode("opening_hours").alias("o")).select(
         "space_id", ((F.col("o.weekday") - 1) * F.lit(DAY)).alias("day"), day_time("o.opens").alias("opens"), day_time("o.closes").alias("closes"))
-    week = covered(opening.select("space_id", (F.col("day") + F.col("opens")).alias("start"), (F.col("day") + F.col("closes")).alias("stop")), "space_id")
+    week = covered(opening.select("space_id", (F.col("day") + F.col("opens")).alias("start"), (F.col("day") + F.col("closes")).alias("stop")),
+                   "space_id", every=24)
 
     first, last = (held.select(F.trunc(end("start_at"), "month")).scalar() for end in (F.min, F.max))
     months = F.explode(F.sequence(first, last, F.expr("interval 1 month"))).alias("month")
@@ -120,22 +121,25 @@ def space_occupancy_rate(spark: SparkSession, source: Source) -> DataFrame:
             .groupBy(F.trunc("date", "month").alias("month"), F.dayofweek("date").alias("weekday")).agg(F.count(F.lit(1)).alias("days")))
     weekday = (F.floor(F.col("start") / DAY) + 1).cast("int").alias("weekday")
     open_time = (week.groupBy("space_id", weekday).agg(F.sum(F.col("stop") - F.col("start")).alias("time")).join(days, "weekday")
-                 .groupBy("space_id", "month").agg(F.sum(F.col("time") * F.col("days")).alias("open")))
+                 .select("space_id", "month", (F.col("time") * F.col("days")).alias("open")))
 
-    booked = covered(held.select("space_id", clock_micros("start_at").alias("start"), clock_micros("end_at").alias("stop")), "space_id")
+    booked = covered(held.select("space_id", clock_micros("start_at").alias("start"), clock_micros("end_at").alias("stop")),
+                     "space_id", every=24)
     # 1970 began on a Thursday, three days before the first Sunday.
     in_week = F.pmod(F.col("hour") - 3 * DAY, F.lit(7 * DAY))
     shift = F.col("hour") - in_week
     booked = booked.select("space_id", F.trunc(day_of("hour"), "month").alias("month"), in_week.alias("hour"),
                            (F.col("start") - shift).alias("from"), (F.col("stop") - shift).alias("to"))
     both = F.least("stop", "to") - F.greatest("start", "from")
-    used = booked.join(week, ["space_id", "hour"]).where(both > 0).groupBy("space_id", "month").agg(F.sum(both).alias("used"))
+    used = booked.join(week, ["space_id", "hour"]).where(both > 0).select("space_id", "month", both.alias("used"))
+    times = (open_time.unionByName(used, allowMissingColumns=True)
+             .groupBy("space_id", "month").agg(F.sum("open").alias("open"), F.sum("used").alias("used")))
 
     known = lambda name: F.coalesce(name, F.lit(0)).cast("long")
     twice = F.col("open") * 2
     exact = F.col("used") * 20_000 + F.col("open")
     rate = ((exact - F.pmod(exact, twice)) / twice).cast("decimal(10,0)") / 100
-    return (t.spaces.select("space_id", months).join(open_time, ["space_id", "month"], "left").join(used, ["space_id", "month"], "left")
+    return (t.spaces.select("space_id", months).join(times, ["space_id", "month"], "left")
             .select("space_id", "month", known("open").alias("open"), known("used").alias("used"))
             .select("space_id", "month", hours(F.col("open"), "decimal(10,2)").alias("open_hours"),
                     hours(F.col("used"), "decimal(10,2)").alias("booked_hours"), F.when(F.col("open") > 0, rate).cast("decimal(5,2)").alias("rate")))

@@ -102,6 +102,17 @@ def test_occupancy_within_opening_hours(spark):
                     **{(2, m): ("0.00", "0.00", "None") for m in (6, 7, 8)}}
 
 
+def test_occupancy_over_a_break_and_midnight(spark, capsys):
+    hours = [(2, "08:00:00", "12:00:00"), (2, "13:00:00", "18:00:00"), (1, "20:00:00", "24:00:00")]
+    held = bookings(spark, *[(1, 7, AT(7, 21), AT(8, 14), "Completed")] * 2, (1, None, AT(8, 11), AT(8, 13), "Confirmed"),
+                    (None, 7, AT(8, 9), AT(8, 18), "Completed"))
+    report = space_occupancy_rate(spark, {"bookings": held, "spaces": spaces(spark, hours)})
+    report.explain()
+    assert f", {HOUR})" not in capsys.readouterr().out  # bookings are shuffled whole, not a row for each hour
+    # Five Mondays of nine hours and four Sundays of four; booked from 21 to 24, 8 to 12 and 13 to 14 o'clock.
+    assert [tuple(map(str, r[2:])) for r in report.collect()] == [("61.00", "8.00", "13.11")]
+
+
 @pytest.mark.parametrize("report", [peak_presence, space_attendance, space_occupancy_rate])
 def test_without_rows(spark, report):
     assert report(spark, {"bookings": bookings(spark), "access_log": visits(spark), "spaces": spaces(spark)}).count() == 0
